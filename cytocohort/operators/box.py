@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytocohort.operators.keys import join_on
 from cytocohort.operators.ranks import quantiles, ranked_values
 
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
@@ -35,12 +36,12 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, method: str = "lin
     # No value lies between a fence and its whisker, so a value is beyond the
     # whisker exactly when it is beyond the fence: one pass gives both.
     beyond = (v < F.col("_lf")) | (v > F.col("_hf"))
-    within = ranked.join(fences, keys).groupBy(*keys).agg(
+    within = join_on(ranked, fences, keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("_wl"),
         F.max(F.when(v <= F.col("_hf"), v)).alias("_wh"),
         F.sum(F.when(beyond, F.col("c")).otherwise(0)).cast("long").alias("n_outliers"),
     )
-    stats = quart.join(within, keys)
+    stats = join_on(quart, within, keys)
     return stats.select(
         *keys,
         "n",
@@ -62,7 +63,7 @@ def box_outliers(
     stats = stats if stats is not None else box_stats(df, keys, value, method)
     v = F.col(value)
     return (
-        df.join(stats.select(*keys, "whisker_low", "whisker_high"), keys)
+        join_on(df, stats.select(*keys, "whisker_low", "whisker_high"), keys)
         .where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
     )
 
@@ -72,4 +73,4 @@ def box_points(df: DataFrame, keys: Sequence[str], value: str, method: str = "ha
     value are kept (their box is computed from the non-NULL values)."""
     keys = list(keys)
     stats = box_stats(df, keys, value, method)
-    return df.join(stats, keys, "left")
+    return join_on(df, stats, keys, "left")

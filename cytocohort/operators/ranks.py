@@ -29,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytocohort.operators.keys import join_on
+
 # Distinct values per bucket that one running-sum task handles comfortably,
 # and the most buckets one group may get (bucket totals stay a small table).
 TARGET_VALUES_PER_BUCKET = 200_000
@@ -67,7 +69,7 @@ def rank_histogram(
     bucket = F.when(
         F.col("_hi") > F.col("_lo"), F.least(F.floor(scaled), n_buckets - 1)
     ).otherwise(F.lit(0))
-    bucketed = hist.join(span, keys).withColumn("_bucket", bucket.cast("long")).drop("_lo", "_hi", "_nd")
+    bucketed = join_on(hist, span, keys).withColumn("_bucket", bucket.cast("long")).drop("_lo", "_hi", "_nd")
 
     inner = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     for w in weights:
@@ -80,7 +82,7 @@ def rank_histogram(
         "_bucket",
         *[F.coalesce(F.sum(f"_tot_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
     )
-    ranked = bucketed.join(offsets, [*keys, "_bucket"])
+    ranked = join_on(bucketed, offsets, [*keys, "_bucket"])
     return ranked.select(
         *keys,
         value,
@@ -130,7 +132,7 @@ def quantiles(
         cols += [F.floor(pos).cast("long").alias(f"_lo_{name}"), F.ceil(pos).cast("long").alias(f"_hi_{name}")]
         cols.append((pos - F.floor(pos)).alias(f"_fr_{name}"))
     positions = sizes.select(*keys, n_name, *cols)
-    hits = rows.join(positions, keys)
+    hits = join_on(rows, positions, keys)
     first, last = F.col(below), F.col(below) + F.col(count)
 
     def at(j: str) -> Column:
