@@ -217,3 +217,65 @@ def treatment_arm_comparison(
         "p_value_fdr_bh",
         "significant",
     )
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over views
+# named after the stored tables.
+
+COHORT_ROWS_CTE = """
+WITH totals AS (
+    SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total_count FROM cell_count GROUP BY sample_id
+), cohort AS (
+    SELECT j.project_id AS project, j.subject_id AS subject, s.sample_id AS sample, s.time_from_treatment_start,
+           c.population, c.count, t.total_count,
+           CAST(c.count AS DOUBLE) * 100.0 / NULLIF(t.total_count, 0) AS percentage, j.response
+    FROM study_sample s
+    JOIN study_subject j ON j.subject_id = s.subject_id
+    JOIN study_project p ON p.project_id = j.project_id
+    JOIN cell_count c ON c.sample_id = s.sample_id
+    JOIN totals t ON t.sample_id = s.sample_id
+    WHERE j.condition = 'melanoma' AND j.treatment = 'zelvatinib' AND s.sample_type = 'PBMC'
+      AND j.response IN ('yes', 'no')
+)
+"""
+
+COHORT_FREQUENCIES_SQL = COHORT_ROWS_CTE + "SELECT * FROM cohort"
+
+COHORT_EXPLORER_SQL = COHORT_ROWS_CTE + """
+SELECT project, subject, sample, population, count, percentage, response FROM cohort
+"""
+
+BOXES_CTE = """
+, quart AS (
+    SELECT population, response, COUNT(percentage) AS n,
+           QUANTILE_CONT(percentage, 0.25) AS q1, QUANTILE_CONT(percentage, 0.5) AS median,
+           QUANTILE_CONT(percentage, 0.75) AS q3
+    FROM cohort WHERE percentage IS NOT NULL GROUP BY population, response
+), boxes AS (
+    SELECT q.population, q.response, q.n, q.q1, q.median, q.q3,
+           LEAST(q.q1, MIN(c.percentage) FILTER (WHERE c.percentage >= q.q1 - 1.5 * (q.q3 - q.q1))) AS whisker_low,
+           GREATEST(q.q3, MAX(c.percentage) FILTER (WHERE c.percentage <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_high
+    FROM quart q JOIN cohort c ON c.population = q.population AND c.response = q.response
+    WHERE c.percentage IS NOT NULL
+    GROUP BY ALL
+)
+"""
+
+RESPONSE_BOX_STATS_SQL = COHORT_ROWS_CTE + BOXES_CTE + """
+SELECT b.population, b.response, b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high,
+       CAST(COUNT(*) FILTER (WHERE c.percentage < b.whisker_low OR c.percentage > b.whisker_high) AS BIGINT) AS n_outliers
+FROM boxes b JOIN cohort c ON c.population = b.population AND c.response = b.response
+GROUP BY ALL
+"""
+
+RESPONSE_BOX_OUTLIERS_SQL = COHORT_ROWS_CTE + BOXES_CTE + """
+SELECT c.population, c.response, c.sample, c.percentage, b.whisker_low, b.whisker_high
+FROM cohort c JOIN boxes b ON c.population = b.population AND c.response = b.response
+WHERE c.percentage < b.whisker_low OR c.percentage > b.whisker_high
+"""
+
+POPULATION_MEDIANS_BY_TIME_SQL = COHORT_ROWS_CTE + """
+SELECT population, response, time_from_treatment_start, COUNT(*) AS n, COUNT(percentage) AS n_values,
+       MEDIAN(percentage) AS median
+FROM cohort GROUP BY ALL
+"""

@@ -179,3 +179,87 @@ def approx_share_quantiles(
     return agg.where(F.col("n") > 0).select("population", "n", F.inline(pairs)).select(
         "population", "p", "n", "value"
     )
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over views
+# named after the stored tables.  Rounding to 4 decimals is written in exact
+# integer arithmetic so that it does not depend on either engine's rounding.
+
+SHARES_CTE = """
+WITH shares AS (
+    SELECT sample_id, population, count,
+           CAST(SUM(count) OVER (PARTITION BY sample_id) AS BIGINT) AS total_count
+    FROM cell_count
+)
+"""
+
+POPULATION_FREQUENCIES_SQL = SHARES_CTE + """
+SELECT sample_id AS sample, total_count, population, count,
+       CASE WHEN total_count = 0 THEN NULL
+            ELSE CAST((2 * CAST(count AS HUGEINT) * 1000000 + total_count) // (2 * total_count) AS DOUBLE) / 10000
+       END AS percentage
+FROM shares
+"""
+
+FREQUENCY_EXPLORER_SQL = SHARES_CTE + """
+SELECT sample_id AS sample, total_count, population, count,
+       CAST(count AS DOUBLE) * 100.0 / NULLIF(total_count, 0) AS percentage
+FROM shares
+"""
+
+SAMPLE_TOTALS_SQL = """
+SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total_count FROM cell_count GROUP BY sample_id
+"""
+
+ZERO_TOTAL_SAMPLES_SQL = """
+SELECT c.sample_id, s.subject_id, c.n_populations
+FROM (SELECT sample_id, COUNT(*) AS n_populations, SUM(count) AS total
+      FROM cell_count GROUP BY sample_id) c
+LEFT JOIN study_sample s ON s.sample_id = c.sample_id
+WHERE c.total = 0
+"""
+
+EXPLORER_PICK_LISTS_SQL = """
+SELECT list, value, CAST(ROW_NUMBER() OVER (PARTITION BY list ORDER BY value COLLATE "C") AS BIGINT) AS position
+FROM (SELECT DISTINCT 'sample' AS list, sample_id AS value FROM cell_count
+      UNION ALL
+      SELECT DISTINCT 'population' AS list, population AS value FROM cell_count)
+"""
+
+SAMPLE_COUNT_MATRIX_SQL = """
+SELECT s.sample_id AS sample, s.subject_id AS subject, s.sample_type, s.time_from_treatment_start,
+       MAX(CASE WHEN c.population = 'b_cell' THEN c.count END) AS b_cell,
+       MAX(CASE WHEN c.population = 'cd8_t_cell' THEN c.count END) AS cd8_t_cell,
+       MAX(CASE WHEN c.population = 'cd4_t_cell' THEN c.count END) AS cd4_t_cell,
+       MAX(CASE WHEN c.population = 'nk_cell' THEN c.count END) AS nk_cell,
+       MAX(CASE WHEN c.population = 'monocyte' THEN c.count END) AS monocyte
+FROM study_sample s LEFT JOIN cell_count c ON c.sample_id = s.sample_id
+GROUP BY ALL
+"""
+
+STUDY_LONG_ROWS_SQL = """
+SELECT p.project_id AS project, j.subject_id AS subject, j.condition, j.age, j.sex, j.treatment, j.response,
+       c.sample_id AS sample, s.sample_type, s.time_from_treatment_start, c.population, c.count
+FROM cell_count c
+JOIN study_sample s ON s.sample_id = c.sample_id
+JOIN study_subject j ON j.subject_id = s.subject_id
+JOIN study_project p ON p.project_id = j.project_id
+"""
+
+TOP_SAMPLES_BY_SHARE_SQL = SHARES_CTE + """
+SELECT population, rank, sample_id, percentage FROM (
+    SELECT population, sample_id, percentage,
+           CAST(ROW_NUMBER() OVER (PARTITION BY population ORDER BY percentage DESC, sample_id COLLATE "C") AS BIGINT) AS rank
+    FROM (SELECT population, sample_id, CAST(count AS DOUBLE) * 100.0 / NULLIF(total_count, 0) AS percentage FROM shares)
+    WHERE percentage IS NOT NULL)
+WHERE rank <= 10
+"""
+
+POPULATION_SHARE_SUMMARY_SQL = SHARES_CTE + """
+SELECT population, sample_type, COUNT(pct) AS n, CAST(COUNT(*) - COUNT(pct) AS BIGINT) AS n_null,
+       AVG(pct) AS mean, CASE WHEN COUNT(pct) >= 2 THEN STDDEV_SAMP(pct) END AS stddev,
+       MIN(pct) AS min, MAX(pct) AS max
+FROM (SELECT sh.population, s.sample_type, CAST(sh.count AS DOUBLE) * 100.0 / NULLIF(sh.total_count, 0) AS pct
+      FROM shares sh JOIN study_sample s ON s.sample_id = sh.sample_id)
+GROUP BY population, sample_type
+"""

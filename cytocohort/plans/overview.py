@@ -114,3 +114,65 @@ def project_population_box_stats(spark: SparkSession, root: str) -> DataFrame:
     shares = _typed_shares(spark, root).join(tables.subject.select("subject_id", "project_id"), "subject_id")
     stats = box_stats(shares, ["project_id", "population"], "percentage")
     return stats.select("project_id", "population", "n", "q1", "median", "q3", "whisker_low", "whisker_high")
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over views
+# named after the stored tables.
+
+RESPONSE_RATE_BY_PROJECT_SQL = """
+SELECT project_id, treatment, COUNT(*) AS n_subjects,
+       CAST(COUNT(*) FILTER (WHERE response = 'yes') AS BIGINT) AS n_responders,
+       COUNT(*) FILTER (WHERE response = 'yes') / COUNT(*) AS response_rate
+FROM study_subject WHERE response IN ('yes', 'no') GROUP BY project_id, treatment
+"""
+
+COHORT_SIZE_OVERVIEW_SQL = """
+SELECT j.condition, j.treatment, s.sample_type, s.time_from_treatment_start,
+       COUNT(*) AS n_samples, COUNT(DISTINCT s.subject_id) AS n_subjects,
+       COUNT(DISTINCT CASE WHEN j.response = 'yes' THEN s.subject_id END) AS n_responders,
+       COUNT(DISTINCT CASE WHEN j.response = 'no' THEN s.subject_id END) AS n_nonresponders
+FROM study_sample s JOIN study_subject j ON j.subject_id = s.subject_id
+GROUP BY ALL
+"""
+
+SHARES_BY_TYPE_CTE = """
+WITH shares AS (
+    SELECT c.sample_id, c.population, s.sample_type, s.subject_id,
+           CAST(c.count AS DOUBLE) * 100.0
+             / NULLIF(CAST(SUM(c.count) OVER (PARTITION BY c.sample_id) AS BIGINT), 0) AS percentage
+    FROM cell_count c JOIN study_sample s ON s.sample_id = c.sample_id
+)
+"""
+
+STUDY_SHARE_OUTLIERS_SQL = SHARES_BY_TYPE_CTE + """
+, quart AS (
+    SELECT population, sample_type, QUANTILE_CONT(percentage, 0.25) AS q1, QUANTILE_CONT(percentage, 0.75) AS q3
+    FROM shares WHERE percentage IS NOT NULL GROUP BY ALL
+), boxes AS (
+    SELECT q.population, q.sample_type,
+           LEAST(q.q1, MIN(s.percentage) FILTER (WHERE s.percentage >= q.q1 - 1.5 * (q.q3 - q.q1))) AS whisker_low,
+           GREATEST(q.q3, MAX(s.percentage) FILTER (WHERE s.percentage <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_high
+    FROM quart q JOIN shares s ON s.population = q.population AND s.sample_type = q.sample_type
+    GROUP BY q.population, q.sample_type, q.q1, q.q3
+)
+SELECT s.sample_id, s.population, s.sample_type, s.percentage, b.whisker_low, b.whisker_high
+FROM shares s JOIN boxes b ON b.population = s.population AND b.sample_type = s.sample_type
+WHERE s.percentage < b.whisker_low OR s.percentage > b.whisker_high
+"""
+
+PROJECT_POPULATION_BOX_STATS_SQL = SHARES_BY_TYPE_CTE + """
+, rows AS (
+    SELECT j.project_id, s.population, s.percentage
+    FROM shares s JOIN study_subject j ON j.subject_id = s.subject_id
+    WHERE s.percentage IS NOT NULL
+), quart AS (
+    SELECT project_id, population, COUNT(*) AS n, QUANTILE_CONT(percentage, 0.25) AS q1,
+           QUANTILE_CONT(percentage, 0.5) AS median, QUANTILE_CONT(percentage, 0.75) AS q3
+    FROM rows GROUP BY ALL
+)
+SELECT q.project_id, q.population, q.n, q.q1, q.median, q.q3,
+       LEAST(q.q1, MIN(r.percentage) FILTER (WHERE r.percentage >= q.q1 - 1.5 * (q.q3 - q.q1))) AS whisker_low,
+       GREATEST(q.q3, MAX(r.percentage) FILTER (WHERE r.percentage <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_high
+FROM quart q JOIN rows r ON r.project_id = q.project_id AND r.population = q.population
+GROUP BY q.project_id, q.population, q.n, q.q1, q.median, q.q3
+"""

@@ -17,6 +17,7 @@ from cytocohort.schema import (
     MANDATORY_SHEET_COLUMNS,
     MANIFEST_SCHEMA,
     MANIFEST_TABLE,
+    MISSING_TOKENS,
     POPULATIONS,
     SHEET_SCHEMA,
     SHEET_STUDY_COLUMNS,
@@ -287,3 +288,131 @@ def approx_subjects_per_project(spark: SparkSession, root: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct("subject", rsd).alias("approx_subjects"),
     )
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over views
+# named after the tables.  Per-column checks are written out from the column
+# lists into UNION ALL branches.
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_WHOLE_SQL = r"'^-?[0-9]+(\.0*)?$'"
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_TOKENS_SQL}))"
+
+
+def _cells_sql(columns, condition) -> str:
+    branches = [
+        f"SELECT file_name, line_no, '{c}' AS \"column\", {c} AS raw_value FROM count_sheet WHERE {condition(c)}"
+        for c in columns
+    ]
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(branches) + "\n)"
+
+
+SHEET_NULL_VIOLATIONS_SQL = _cells_sql(MANDATORY_SHEET_COLUMNS, _missing_sql)
+
+SHEET_TYPE_ERRORS_SQL = _cells_sql(
+    ("age", "time_from_treatment_start", *POPULATIONS),
+    lambda c: f"NOT {_missing_sql(c)} AND NOT regexp_matches({c}, {_WHOLE_SQL})",
+)
+
+SHEET_DOMAIN_VIOLATIONS_SQL = (
+    "SELECT DISTINCT * FROM (\n"
+    + "\nUNION ALL\n".join(
+        [
+            f"SELECT file_name, line_no, 'sex' AS \"column\", sex AS raw_value FROM count_sheet "
+            f"WHERE NOT {_missing_sql('sex')} AND sex NOT IN ('M', 'F')",
+            f"SELECT file_name, line_no, 'response', response FROM count_sheet "
+            f"WHERE NOT {_missing_sql('response')} AND response NOT IN ('yes', 'no')",
+        ]
+        + [
+            f"SELECT file_name, line_no, '{p}', {p} FROM count_sheet WHERE NOT {_missing_sql(p)} "
+            f"AND regexp_matches({p}, {_WHOLE_SQL}) AND TRY_CAST(regexp_extract({p}, '^(-?[0-9]+)', 1) AS BIGINT) < 0"
+            for p in POPULATIONS
+        ]
+    )
+    + "\n)"
+)
+
+SHEET_PROJECTS_SQL = f"""
+SELECT DISTINCT project AS project_id FROM count_sheet WHERE NOT {_missing_sql('project')}
+"""
+
+SHEET_MISSING_VALUE_PROFILE_SQL = (
+    "WITH lines AS (SELECT DISTINCT * FROM count_sheet)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", COUNT(*) AS n_lines, "
+        f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
+        f"CAST(COUNT(*) FILTER (WHERE {c} IN ({_TOKENS_SQL})) AS BIGINT) AS n_token, "
+        f"CAST(COUNT(*) FILTER (WHERE {_missing_sql(c)}) AS BIGINT) AS n_missing FROM lines"
+        for c in (*SHEET_STUDY_COLUMNS, "notes")
+    )
+)
+
+SHEET_REPEATED_SAMPLES_SQL = f"""
+WITH lines AS (SELECT DISTINCT * EXCLUDE (notes) FROM count_sheet WHERE NOT {_missing_sql('sample')})
+SELECT sample, COUNT(*) AS n_lines,
+       COUNT(DISTINCT ({", ".join(SHEET_STUDY_COLUMNS)})) AS n_versions,
+       MIN(file_name) AS first_file, MAX(file_name) AS last_file
+FROM lines GROUP BY sample HAVING COUNT(*) > 1
+"""
+
+SUBJECT_FIRST_ROWS_SQL = f"""
+SELECT subject,
+       {", ".join(f"CASE WHEN {_missing_sql(c)} THEN NULL ELSE {c} END AS {c}" for c in ("project", "condition", "age", "sex", "treatment", "response"))},
+       file_name, line_no
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY subject ORDER BY file_name COLLATE "C", line_no) AS rn
+      FROM count_sheet WHERE NOT {_missing_sql('subject')})
+WHERE rn = 1
+"""
+
+FILE_MANIFEST_RECONCILIATION_SQL = """
+WITH received AS (
+    SELECT file_name, COUNT(DISTINCT line_no) AS n_lines, COUNT(*) AS n_rows FROM count_sheet GROUP BY file_name
+)
+SELECT COALESCE(m.file_name, r.file_name) AS file_name, m.declared_rows,
+       CAST(COALESCE(r.n_lines, 0) AS BIGINT) AS n_lines,
+       CAST(COALESCE(r.n_rows, 0) - COALESCE(r.n_lines, 0) AS BIGINT) AS n_repeats,
+       CASE WHEN m.file_name IS NULL THEN 'unlisted'
+            WHEN COALESCE(r.n_lines, 0) = 0 THEN 'empty'
+            WHEN m.declared_rows IS NULL THEN 'undeclared'
+            WHEN m.declared_rows <> COALESCE(r.n_lines, 0) THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM sheet_files m FULL OUTER JOIN received r ON r.file_name = m.file_name
+"""
+
+LATE_FILES_SQL = """
+SELECT m.file_name, m.site_code, m.exported_at, m.received_at,
+       (epoch_us(m.received_at) - epoch_us(m.exported_at)) / 3600000000.0 AS delay_hours,
+       CAST(COALESCE(r.n_lines, 0) AS BIGINT) AS n_lines
+FROM sheet_files m
+LEFT JOIN (SELECT file_name, COUNT(DISTINCT line_no) AS n_lines FROM count_sheet GROUP BY file_name) r
+  ON r.file_name = m.file_name
+WHERE epoch_us(m.received_at) - epoch_us(m.exported_at) > 7 * 86400000000
+"""
+
+SHEET_LONG_COUNTS_SQL = (
+    "WITH lines AS (SELECT DISTINCT * EXCLUDE (notes) FROM count_sheet)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT file_name, line_no, CASE WHEN {_missing_sql('sample')} THEN NULL ELSE sample END AS sample, "
+        f"'{p}' AS population, CASE WHEN {_missing_sql(p)} THEN NULL ELSE {p} END AS raw_count, "
+        f"CASE WHEN NOT {_missing_sql(p)} AND regexp_matches({p}, {_WHOLE_SQL}) "
+        f"THEN TRY_CAST(regexp_extract({p}, '^(-?[0-9]+)', 1) AS BIGINT) END AS count FROM lines"
+        for p in POPULATIONS
+    )
+)
+
+RESENT_SAMPLE_CHANGES_SQL = f"""
+WITH lines AS (SELECT DISTINCT * EXCLUDE (notes) FROM count_sheet WHERE NOT {_missing_sql('sample')}),
+ends AS (
+    SELECT sample,
+           ARG_MIN(STRUCT_PACK({", ".join(POPULATIONS)}, file_name), STRUCT_PACK(file_name, line_no)) AS f,
+           ARG_MAX(STRUCT_PACK({", ".join(POPULATIONS)}, file_name), STRUCT_PACK(file_name, line_no)) AS l
+    FROM lines GROUP BY sample HAVING COUNT(*) > 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT sample, '{p}' AS population, f.{p} AS first_count, l.{p} AS last_count, "
+    f"f.file_name AS first_file, l.file_name AS last_file FROM ends WHERE f.{p} IS DISTINCT FROM l.{p}"
+    for p in POPULATIONS
+)
