@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from cytocohort.operators.keys import join_on
 from cytocohort.operators.ranks import rank_histogram
+from cytocohort.sources.stage import stage
 
 GRID = 32
 BAND_ROWS = 50_000
@@ -76,8 +77,8 @@ def hodges_lehmann(
     keys = list(keys)
     spark = df.sparkSession
     rows = df.where(F.col(value).isNotNull() & F.col(arm).isin(x, y)).select(*keys, value, arm)
-    hx = rows.where(F.col(arm) == x).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).checkpoint()
-    hy = rows.where(F.col(arm) == y).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    hx = stage(rows.where(F.col(arm) == x).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")), "hl-x")
+    hy = stage(rows.where(F.col(arm) == y).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")), "hl-y")
     sx = hx.groupBy(*keys).agg(F.sum("c").alias("n1"), F.min(value).alias("_minx"), F.max(value).alias("_maxx"))
     sy = hy.groupBy(*keys).agg(F.sum("c").alias("n2"), F.min(value).alias("_miny"), F.max(value).alias("_maxy"))
     sizes = join_on(sx, sy, keys)

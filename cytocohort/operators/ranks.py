@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytocohort.operators.keys import join_on
+from cytocohort.sources.stage import stage
 
 # Distinct values per bucket that one running-sum task handles comfortably,
 # and the most buckets one group may get (bucket totals stay a small table).
@@ -94,9 +95,12 @@ def rank_histogram(
 def ranked_values(
     df: DataFrame, keys: Sequence[str], value: str, weights: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Rank histogram of the non-NULL values of df, with one weight `c` by default."""
+    """Rank histogram of the non-NULL values of df, with one weight `c` by
+    default.  The histogram and its ranks are staged, since callers read the
+    ranks from several branches."""
     weights = weights or {"c": F.lit(True)}
-    return rank_histogram(value_histogram(df, keys, value, weights), keys, value, list(weights))
+    hist = stage(value_histogram(df, keys, value, weights), "histogram")
+    return stage(rank_histogram(hist, keys, value, list(weights)), "ranks")
 
 
 def _position(n: Column, p: float, method: str) -> Column:

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from cytocohort.operators.keys import join_on
 from cytocohort.operators.ranks import quantiles, rank_histogram, ranked_values, value_histogram
+from cytocohort.sources.stage import stage
 
 CHUNK_ROWS = 512
 
@@ -116,10 +117,14 @@ def permutation_rank_test(
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull() & F.col(arm).isin(x, y))
     weights = {"cx": F.col(arm) == F.lit(x), "cy": F.col(arm) == F.lit(y)}
-    ranked = rank_histogram(value_histogram(rows, keys, value, weights), keys, value, ["cx", "cy"])
-    ranked = ranked.withColumn("_t", F.col("cx") + F.col("cy")).withColumn(
-        "_below", F.col("below_cx") + F.col("below_cy")
-    ).withColumn("_m2", F.col("_below") * 2 + F.col("_t") + 1)
+    hist = stage(value_histogram(rows, keys, value, weights), "histogram")
+    ranked = rank_histogram(hist, keys, value, ["cx", "cy"])
+    ranked = stage(
+        ranked.withColumn("_t", F.col("cx") + F.col("cy"))
+        .withColumn("_below", F.col("below_cx") + F.col("below_cy"))
+        .withColumn("_m2", F.col("_below") * 2 + F.col("_t") + 1),
+        "ranks",
+    )
     stats = ranked.groupBy(*keys).agg(
         F.sum("cx").cast("long").alias("n1"),
         F.sum("cy").cast("long").alias("n2"),
@@ -194,7 +199,7 @@ def bootstrap_medians(
     the non-NULL values of every group: keys, _b, median."""
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull())
-    ranked = rank_histogram(value_histogram(rows, keys, value, {"c": F.lit(True)}), keys, value, ["c"])
+    ranked = ranked_values(rows, keys, value)
     chunks = _chunked(ranked, keys, "c", "below_c", chunk_rows)
     sizes = chunks.groupBy(*keys, "_chunk").agg(F.sum("c").alias("_size"))
     key_fields = _key_schema(sizes, keys)
@@ -291,7 +296,8 @@ def bootstrap_median_difference_ci(
     ci = quantiles(ranked_values(diffs, keys, "_d"), keys, "_d", {"ci_low": lo, "ci_high": hi}, n_name="b")
     weights = {"cx": F.col(arm) == F.lit(x), "cy": F.col(arm) == F.lit(y)}
     nonnull = df.where(F.col(value).isNotNull() & F.col(arm).isin(x, y))
-    ranked = rank_histogram(value_histogram(nonnull, keys, value, weights), keys, value, ["cx", "cy"])
+    hist = stage(value_histogram(nonnull, keys, value, weights), "histogram")
+    ranked = stage(rank_histogram(hist, keys, value, ["cx", "cy"]), "ranks")
     obs_x = quantiles(ranked, keys, value, {"_ox": 0.5}, count="cx", n_name="n1")
     obs_y = quantiles(ranked, keys, value, {"_oy": 0.5}, count="cy", n_name="n2")
     obs = join_on(obs_x, obs_y, keys)
