@@ -149,6 +149,15 @@ def study_report(spark: SparkSession, root: str, out_root: str | None = None) ->
     return headline(significance, summary)
 
 
+def run_pipeline(spark: SparkSession, sheets_root: str, store_root: str, out_root: str) -> DataFrame:
+    """Load the received sheets into a new store version (all or nothing),
+    then run the batch analysis on it; returns the headline row."""
+    from cytocohort.plans.load import load_study
+
+    load_study(spark, sheets_root, store_root)
+    return study_report(spark, store_root, out_root)
+
+
 def saved_results_view(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Read back the newest written significance table and baseline summary
     for display; absent outputs are empty results.

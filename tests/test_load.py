@@ -197,3 +197,28 @@ def test_baseline_cohort_defaults_keep_unknown_response(spark, scratch):
     assert BASELINE_COHORT.responses is None
     rows = baseline.baseline_samples(spark, store, BASE).collect()
     assert any(r["response"] is None for r in rows)
+
+
+def test_wide_csv_reads_by_header_and_numbers_lines(spark, scratch):
+    from cytocohort.sources.sheets import first_existing, read_wide_csv
+
+    cols = HEADER.split(",")
+    reordered = list(reversed(cols)) + ["notes"]
+    lines = [dict(zip(cols, line.split(","))) for line in STUDY.strip().splitlines()]
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    path = os.path.join(folder, "sheet_001.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(",".join(reordered) + "\n")
+        for i, row in enumerate(lines):
+            # A made-up free-text note with a comma, a quote and a line break.
+            note = '"see ""lab"" note,\nline two"' if i == 2 else ""
+            out.write(",".join([row[c] for c in reversed(cols)] + [note]) + "\n")
+    found = first_existing(spark, [os.path.join(folder, "absent.csv"), path])
+    sheet = read_wide_csv(spark, [found]).orderBy("line_no").collect()
+    assert [r["line_no"] for r in sheet] == list(range(1, 9))
+    assert [r["sample"] for r in sheet] == [f"s0{i}" for i in range(1, 9)]
+    assert sheet[2]["notes"] == 'see "lab" note,\nline two'
+    assert sheet[5]["response"] == "NA" and sheet[6]["response"] is None
+    with pytest.raises(FileNotFoundError):
+        first_existing(spark, [os.path.join(folder, "absent.csv")])
