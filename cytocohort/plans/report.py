@@ -104,7 +104,8 @@ def run_study_report(spark: SparkSession, root: str, out_root: str, alpha: float
         write_result_csv(tests.select(*SIGNIFICANCE_COLUMNS), f"{version}/{SIGNIFICANCE_OUT}", ["p_value", "population"])
         stats = box_stats(cohort_rows, ["population", "response"], "percentage")
         write_result_csv(stats, f"{version}/{BOX_STATS_OUT}", ["population", "response"])
-        outliers = box_outliers(cohort_rows, ["population", "response"], "percentage").select(
+        written = read_result_csv(spark, f"{version}/{BOX_STATS_OUT}", stats.schema)
+        outliers = box_outliers(cohort_rows, ["population", "response"], "percentage", stats=written).select(
             "population", "response", "sample", "percentage", "whisker_low", "whisker_high"
         )
         write_result_csv(outliers, f"{version}/{BOX_OUTLIERS_OUT}", ["population", "response", "sample"])
