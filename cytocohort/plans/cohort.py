@@ -257,7 +257,7 @@ BOXES_CTE = """
            GREATEST(q.q3, MAX(c.percentage) FILTER (WHERE c.percentage <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_high
     FROM quart q JOIN cohort c ON c.population = q.population AND c.response = q.response
     WHERE c.percentage IS NOT NULL
-    GROUP BY ALL
+    GROUP BY q.population, q.response, q.n, q.q1, q.median, q.q3
 )
 """
 
@@ -265,7 +265,7 @@ RESPONSE_BOX_STATS_SQL = COHORT_ROWS_CTE + BOXES_CTE + """
 SELECT b.population, b.response, b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high,
        CAST(COUNT(*) FILTER (WHERE c.percentage < b.whisker_low OR c.percentage > b.whisker_high) AS BIGINT) AS n_outliers
 FROM boxes b JOIN cohort c ON c.population = b.population AND c.response = b.response
-GROUP BY ALL
+GROUP BY b.population, b.response, b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high
 """
 
 RESPONSE_BOX_OUTLIERS_SQL = COHORT_ROWS_CTE + BOXES_CTE + """
