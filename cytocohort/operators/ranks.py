@@ -8,10 +8,10 @@ any data size, and one hot group stalls the job).  Instead:
 1. Aggregate to one row per (group, value) with a count per weight
    (e.g. per study arm).  Partial aggregation collapses repeated values
    map-side, so a value held by a third of all rows costs one row.
-2. Split each group's value range into buckets of equal width; the bucket
-   count grows with the group's number of distinct values.  Bounds come from
-   the group's min and max, which are deterministic, so every branch of the
-   plan sees the same buckets.
+2. Split each group's values into buckets at approximate quantiles, so
+   buckets hold similar numbers of values however skewed the values are;
+   the bucket count grows with the group's number of distinct values.  The
+   bounds are staged once, so every branch of the plan sees the same ones.
 3. A running sum ordered by value inside each (group, bucket) gives the count
    below a value within its bucket; a running sum over the small table of
    bucket totals gives the count in earlier buckets.  Their sum is `below`.
@@ -35,7 +35,11 @@ from cytocohort.sources.stage import stage
 # Distinct values per bucket that one running-sum task handles comfortably,
 # and the most buckets one group may get (bucket totals stay a small table).
 TARGET_VALUES_PER_BUCKET = 200_000
-MAX_BUCKETS = 65_536
+MAX_BUCKETS = 4_096
+# Binary-search steps to place a value among at most MAX_BUCKETS - 1 cuts,
+# and the accuracy of the quantile sketches that give the cuts.
+SEARCH_STEPS = 13
+QUANTILE_ACCURACY = 10_000
 
 
 def value_histogram(
@@ -48,6 +52,22 @@ def value_histogram(
     return hist.where(any_weight)
 
 
+def _bucket_of(value: Column, cuts: Column) -> Column:
+    """Number of cut points below value, by binary search over the sorted
+    cuts (a fixed number of steps, one JVM expression)."""
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        below = F.element_at(cuts, mid + 1) < value
+        moved = F.when(below, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))).otherwise(
+            F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+        )
+        return F.when(acc["lo"] < acc["hi"], moved).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), start, step, lambda acc: acc["lo"])
+
+
 def rank_histogram(
     hist: DataFrame,
     keys: Sequence[str],
@@ -57,20 +77,33 @@ def rank_histogram(
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add `below_<w>`, the weight's count of smaller values in the group,
-    to each non-NULL row of a value histogram."""
+    to each non-NULL row of a value histogram.
+
+    Bucket bounds are approximate quantiles of the group's distinct values,
+    so buckets hold similar numbers of values however the values are
+    distributed; a group gets one bucket per `target_per_bucket` distinct
+    values (at most `max_buckets`).  The bounds are staged once, so every
+    branch of the plan uses the same ones; ranks are exact whatever the
+    bounds are.
+    """
     keys = list(keys)
     hist = hist.where(F.col(value).isNotNull())
+    grid = [i / max_buckets for i in range(1, max_buckets)]
     span = hist.groupBy(*keys).agg(
-        F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.count(F.lit(1)).alias("_nd")
+        F.count(F.lit(1)).alias("_nd"), F.percentile_approx(value, grid, QUANTILE_ACCURACY).alias("_grid")
     )
     n_buckets = F.least(
         F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(target_per_bucket)))
+    ).cast("int")
+    picks = F.transform(
+        F.sequence(F.lit(1), F.greatest(n_buckets - 1, F.lit(1))),
+        lambda j: F.element_at(F.col("_grid"), F.floor(j * max_buckets / n_buckets).cast("int")),
     )
-    scaled = (F.col(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * n_buckets
-    bucket = F.when(
-        F.col("_hi") > F.col("_lo"), F.least(F.floor(scaled), n_buckets - 1)
-    ).otherwise(F.lit(0))
-    bucketed = join_on(hist, span, keys).withColumn("_bucket", bucket.cast("long")).drop("_lo", "_hi", "_nd")
+    cuts = F.when(n_buckets > 1, F.array_distinct(picks)).otherwise(F.array().cast("array<double>"))
+    bounds = stage(span.select(*keys, cuts.cast("array<double>").alias("_cuts")), "bucket-bounds")
+    bucketed = join_on(hist, bounds, keys).withColumn(
+        "_bucket", _bucket_of(F.col(value).cast("double"), F.col("_cuts")).cast("long")
+    ).drop("_cuts")
 
     inner = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     for w in weights:
