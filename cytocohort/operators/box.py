@@ -25,8 +25,12 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, method: str = "lin
     whisker_low = min(q1, smallest value ≥ q1 − 1.5·IQR), whisker_high =
     max(q3, largest value ≤ q3 + 1.5·IQR); outliers lie strictly outside.
     """
+    return box_stats_ranked(ranked_values(df, list(keys), value), keys, value, method)
+
+
+def box_stats_ranked(ranked: DataFrame, keys: Sequence[str], value: str, method: str = "linear") -> DataFrame:
+    """Box statistics from a one-weight rank histogram (count `c`, `below_c`)."""
     keys = list(keys)
-    ranked = ranked_values(df, keys, value)
     quart = quantiles(ranked, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, method=method)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(

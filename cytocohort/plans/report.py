@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cytocohort.cohort import BASELINE_COHORT, DEFAULT_COHORT
-from cytocohort.operators.box import box_outliers, box_stats
+from cytocohort.functions import round_half_up
+from cytocohort.operators.box import box_outliers, box_stats_ranked
+from cytocohort.operators.rank_tests import per_arm_ranks, rank_tests_from, two_arm_ranks
 from cytocohort.operators.fdr import fdr_bh
 from cytocohort.plans import baseline as bl
-from cytocohort.plans.cohort import COHORT_FREQUENCY_COLUMNS, SIGNIFICANCE_COLUMNS, responder_tests
+from cytocohort.plans.cohort import COHORT_FREQUENCY_COLUMNS, SIGNIFICANCE_COLUMNS
 from cytocohort.plans.frequencies import population_frequencies
 from cytocohort.session import work_path
 from cytocohort.sources import fs
@@ -100,9 +102,12 @@ def run_study_report(spark: SparkSession, root: str, out_root: str, alpha: float
         write_result_csv(
             cohort_rows.select(*COHORT_FREQUENCY_COLUMNS), f"{version}/{COHORT_OUT}", ["population", "response", "sample"]
         )
-        tests = fdr_bh(responder_tests(cohort_rows, ["population"], medians=True), alpha=alpha)
+        # One rank histogram of the cohort serves the tests and the boxes.
+        sizes, ranked = two_arm_ranks(cohort_rows, ["population"], "percentage", "response")
+        tests = fdr_bh(_renamed(rank_tests_from(sizes, ranked, ["population"], "percentage", medians=True)), alpha=alpha)
         write_result_csv(tests.select(*SIGNIFICANCE_COLUMNS), f"{version}/{SIGNIFICANCE_OUT}", ["p_value", "population"])
-        stats = box_stats(cohort_rows, ["population", "response"], "percentage")
+        arms = per_arm_ranks(ranked, ["population"], "percentage", "response")
+        stats = box_stats_ranked(arms, ["population", "response"], "percentage")
         write_result_csv(stats, f"{version}/{BOX_STATS_OUT}", ["population", "response"])
         written = read_result_csv(spark, f"{version}/{BOX_STATS_OUT}", stats.schema)
         outliers = box_outliers(cohort_rows, ["population", "response"], "percentage", stats=written).select(
@@ -121,6 +126,15 @@ def run_study_report(spark: SparkSession, root: str, out_root: str, alpha: float
     return version
 
 
+def _renamed(tests: DataFrame) -> DataFrame:
+    return (
+        tests.withColumnRenamed("n1", "n_responders")
+        .withColumnRenamed("n2", "n_nonresponders")
+        .withColumn("responders_median_pct", round_half_up("median_x", 4))
+        .withColumn("nonresponders_median_pct", round_half_up("median_y", 4))
+    )
+
+
 def headline(significance: DataFrame, summary: DataFrame) -> DataFrame:
     """One row: flagged populations in p-value order (ties by population)
     joined by ', ' or 'None', and the B-cell mean with exactly two decimals
