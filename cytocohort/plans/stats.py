@@ -179,3 +179,46 @@ def response_scoring(spark: SparkSession, root: str) -> DataFrame:
     unknown = baseline_features(spark, root, responses=None)
     scored = model.transform(unknown)
     return scored.select("subject_id", vector_to_array("probability")[1].alias("score"))
+
+
+# --- further views of the study ---------------------------------------------------------
+
+
+def change_from_baseline_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box statistics of the change in share from baseline per population,
+    response arm (yes/no) and later time point: the numbers behind a
+    change-from-baseline chart."""
+    from cytocohort.operators.box import box_stats
+
+    rows = change_rows(spark, root).where(F.col("response").isin("yes", "no"))
+    return box_stats(rows, ["population", "response", "time_from_treatment_start"], "change")
+
+
+def population_share_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of the shares of every pair of populations across
+    the stored samples of each sample type (samples with a zero total are
+    left out).  The shares are pivoted to one row per sample first, so the
+    correlations are plain grouped aggregates."""
+    tables = read_store(spark, root)
+    shares = cohort_shares(tables, Cohort(condition=None, treatment=None, sample_type=None, responses=None))
+    wide = shares.groupBy("sample", "sample_type").agg(
+        *[F.max(F.when(F.col("population") == p, F.col("percentage"))).alias(p) for p in POPULATIONS]
+    )
+    pairs = [(a, b) for i, a in enumerate(POPULATIONS) for b in POPULATIONS[i + 1 :]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        aggs += [F.count_if(both).cast("long").alias(f"_n{i}"), F.corr(a, b).alias(f"_r{i}")]
+    per_type = wide.groupBy("sample_type").agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("population_a"),
+                F.lit(b).alias("population_b"),
+                F.col(f"_n{i}").alias("n"),
+                F.col(f"_r{i}").alias("correlation"),
+            )
+            for i, (a, b) in enumerate(pairs)
+        ]
+    )
+    return per_type.select("sample_type", F.inline(rows))

@@ -133,3 +133,25 @@ def test_classifier_scores_are_probabilities(spark, sf001):
     assert scored and all(0.0 <= r["score"] <= 1.0 for r in scored)
     held = [r for r in scored if r["held_out"]]
     assert held and all(r["subject_id"][-1] in "05" for r in held)
+
+
+def test_share_correlations_match_pandas(spark, sf001):
+    got = {(r["sample_type"], r["population_a"], r["population_b"]): r for r in stats.population_share_correlations(spark, sf001).collect()}
+    wide = (
+        frequencies.frequency_explorer(spark, sf001)
+        .join(spark.read.parquet(f"{sf001}/study_sample.parquet").withColumnRenamed("sample_id", "sample"), "sample")
+        .toPandas()
+        .pivot_table(index=["sample", "sample_type"], columns="population", values="percentage")
+        .reset_index()
+    )
+    for (kind, a, b), row in got.items():
+        part = wide[wide["sample_type"] == kind][[a, b]].dropna()
+        assert row["n"] == len(part)
+        if len(part) > 2:
+            assert row["correlation"] == pytest.approx(part[a].corr(part[b]), rel=1e-9)
+
+
+def test_change_box_stats_cover_arms_and_times(spark, sf001):
+    rows = stats.change_from_baseline_box_stats(spark, sf001).collect()
+    assert rows and {r["response"] for r in rows} <= {"yes", "no"}
+    assert all(r["time_from_treatment_start"] > 0 and r["whisker_low"] <= r["q1"] <= r["median"] <= r["q3"] for r in rows)
