@@ -105,19 +105,19 @@ def run_study_report(spark: SparkSession, root: str, out_root: str, alpha: float
         # One rank histogram of the cohort serves the tests and the boxes.
         sizes, ranked = two_arm_ranks(cohort_rows, ["population"], "percentage", "response")
         tests = fdr_bh(_renamed(rank_tests_from(sizes, ranked, ["population"], "percentage", medians=True)), alpha=alpha)
-        write_result_csv(tests.select(*SIGNIFICANCE_COLUMNS), f"{version}/{SIGNIFICANCE_OUT}", ["p_value", "population"])
+        write_result_csv(tests.select(*SIGNIFICANCE_COLUMNS), f"{version}/{SIGNIFICANCE_OUT}", ["p_value", "population"], per_group=True)
         arms = per_arm_ranks(ranked, ["population"], "percentage", "response")
         stats = box_stats_ranked(arms, ["population", "response"], "percentage")
-        write_result_csv(stats, f"{version}/{BOX_STATS_OUT}", ["population", "response"])
+        write_result_csv(stats, f"{version}/{BOX_STATS_OUT}", ["population", "response"], per_group=True)
         written = read_result_csv(spark, f"{version}/{BOX_STATS_OUT}", stats.schema)
         outliers = box_outliers(cohort_rows, ["population", "response"], "percentage", stats=written).select(
             "population", "response", "sample", "percentage", "whisker_low", "whisker_high"
         )
         write_result_csv(outliers, f"{version}/{BOX_OUTLIERS_OUT}", ["population", "response", "sample"])
         write_result_csv(baseline, f"{version}/{BASELINE_OUT}", ["project", "subject", "sample"])
-        write_result_csv(bl.samples_per_project(baseline), f"{version}/{PER_PROJECT_OUT}", ["project"])
-        write_result_csv(bl.subjects_by_response(baseline), f"{version}/{BY_RESPONSE_OUT}", ["response"])
-        write_result_csv(bl.subjects_by_sex(baseline), f"{version}/{BY_SEX_OUT}", ["sex"])
+        write_result_csv(bl.samples_per_project(baseline), f"{version}/{PER_PROJECT_OUT}", ["project"], per_group=True)
+        write_result_csv(bl.subjects_by_response(baseline), f"{version}/{BY_RESPONSE_OUT}", ["response"], per_group=True)
+        write_result_csv(bl.subjects_by_sex(baseline), f"{version}/{BY_SEX_OUT}", ["sex"], per_group=True)
         write_summary_json(bl.summary_of(baseline, BASELINE_COHORT), f"{version}/{SUMMARY_OUT}")
     finally:
         cohort_rows.unpersist()

@@ -7,6 +7,8 @@ be shared storage that survives the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job of the library expects.  AQE re-plans joins and shuffle
@@ -33,10 +35,18 @@ def build_session(master: str | None = None, app_name: str = "cytocohort", **con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be named by `spark.checkpoint.dir`; without it this
+    raises.  A local-mode session (driver and executors on one machine) with
+    no folder set gets a fresh temporary one, since there the machine's own
+    disk is the shared storage.
+    """
+    sc = spark.sparkContext
+    found = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job state"

@@ -18,10 +18,19 @@ from pyspark.sql import types as T
 from cytocohort.sources import fs
 
 
-def write_result_csv(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> None:
-    """Write df as CSV with a header, ordered by the keys (NULLs last)."""
+def write_result_csv(
+    df: DataFrame, path: str, order_by: Sequence[str | Column], per_group: bool = False
+) -> None:
+    """Write df as CSV with a header, ordered by the keys (NULLs last).
+
+    A large table is range-partitioned and sorted, so its part files are in
+    order.  A table of one row per group (`per_group`: populations, arms,
+    projects...) has as many rows as groups, so it is sorted in a single
+    partition, which saves the sampling pass of a range partitioning.
+    """
     keys = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in order_by]
-    df.orderBy(*keys).write.option("header", True).csv(path)
+    ordered = df.coalesce(1).sortWithinPartitions(*keys) if per_group else df.orderBy(*keys)
+    ordered.write.option("header", True).csv(path)
 
 
 def write_summary_json(df: DataFrame, path: str) -> None:
