@@ -416,3 +416,58 @@ ends AS (
     f"f.file_name AS first_file, l.file_name AS last_file FROM ends WHERE f.{p} IS DISTINCT FROM l.{p}"
     for p in POPULATIONS
 )
+
+
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN {_missing_sql(c)} THEN NULL ELSE {c} END"
+
+
+SUBJECT_ROW_CONFLICTS_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT file_name, line_no, subject,
+           {_clean_sql('project')} AS project, {_clean_sql('condition')} AS condition,
+           COALESCE(CAST(CASE WHEN NOT {_missing_sql('age')} AND regexp_matches(age, {_WHOLE_SQL})
+                         THEN TRY_CAST(regexp_extract(age, '^(-?[0-9]+)', 1) AS BIGINT) END AS VARCHAR),
+                    {_clean_sql('age')}) AS age,
+           {_clean_sql('sex')} AS sex, {_clean_sql('treatment')} AS treatment, {_clean_sql('response')} AS response
+    FROM count_sheet WHERE NOT {_missing_sql('subject')}
+), per AS (
+    SELECT subject, COUNT(*) AS n_lines,
+           COUNT(DISTINCT ROW(age)) AS d_age, COUNT(DISTINCT ROW(condition)) AS d_condition,
+           COUNT(DISTINCT ROW(project)) AS d_project, COUNT(DISTINCT ROW(response)) AS d_response,
+           COUNT(DISTINCT ROW(sex)) AS d_sex, COUNT(DISTINCT ROW(treatment)) AS d_treatment
+    FROM lines GROUP BY subject
+)
+SELECT subject, n_lines,
+       string_split(concat_ws(',',
+           CASE WHEN d_age > 1 THEN 'age' END, CASE WHEN d_condition > 1 THEN 'condition' END,
+           CASE WHEN d_project > 1 THEN 'project' END, CASE WHEN d_response > 1 THEN 'response' END,
+           CASE WHEN d_sex > 1 THEN 'sex' END, CASE WHEN d_treatment > 1 THEN 'treatment' END), ',')
+         AS conflicting_columns
+FROM per
+WHERE GREATEST(d_age, d_condition, d_project, d_response, d_sex, d_treatment) > 1
+"""
+
+_BAD_LINE_SQL = " OR ".join(
+    [f"{_missing_sql(c)}" for c in MANDATORY_SHEET_COLUMNS]
+    + [f"(NOT {_missing_sql('sex')} AND sex NOT IN ('M', 'F'))",
+       f"(NOT {_missing_sql('response')} AND response NOT IN ('yes', 'no'))"]
+    + [f"(NOT {_missing_sql(c)} AND NOT regexp_matches({c}, {_WHOLE_SQL}))" for c in ("age", "time_from_treatment_start", *POPULATIONS)]
+    + [f"(NOT {_missing_sql(p)} AND regexp_matches({p}, {_WHOLE_SQL}) AND TRY_CAST(regexp_extract({p}, '^(-?[0-9]+)', 1) AS BIGINT) < 0)" for p in POPULATIONS]
+)
+
+SITE_QUALITY_REPORT_SQL = f"""
+WITH lines AS (
+    SELECT file_name, line_no, MAX(CASE WHEN {_BAD_LINE_SQL} THEN 1 ELSE 0 END) AS bad
+    FROM count_sheet GROUP BY file_name, line_no
+), per_file AS (
+    SELECT file_name, COUNT(*) AS n_lines, SUM(bad) AS n_bad FROM lines GROUP BY file_name
+)
+SELECT m.site_code, COUNT(*) AS n_files,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(m.received_at) - epoch_us(m.exported_at) > 7 * 86400000000) AS BIGINT) AS n_late_files,
+       CAST(COALESCE(SUM(f.n_lines), 0) AS BIGINT) AS n_lines,
+       CAST(COALESCE(SUM(f.n_bad), 0) AS BIGINT) AS n_bad_lines,
+       CASE WHEN COALESCE(SUM(f.n_lines), 0) > 0 THEN SUM(f.n_bad) / SUM(f.n_lines) END AS bad_share
+FROM sheet_files m LEFT JOIN per_file f ON f.file_name = m.file_name
+GROUP BY m.site_code
+"""

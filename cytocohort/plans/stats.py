@@ -222,3 +222,27 @@ def population_share_correlations(spark: SparkSession, root: str) -> DataFrame:
         ]
     )
     return per_type.select("sample_type", F.inline(rows))
+
+
+# Reference SQL (DuckDB) stating what share_change_from_baseline returns.
+
+SHARE_CHANGE_FROM_BASELINE_SQL = """
+WITH totals AS (
+    SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total FROM cell_count GROUP BY sample_id
+), rows AS (
+    SELECT j.subject_id AS subject, j.response, c.population, s.time_from_treatment_start AS t,
+           CAST(c.count AS DOUBLE) * 100.0 / NULLIF(tt.total, 0) AS pct
+    FROM study_sample s
+    JOIN study_subject j ON j.subject_id = s.subject_id
+    JOIN study_project p ON p.project_id = j.project_id
+    JOIN cell_count c ON c.sample_id = s.sample_id
+    JOIN totals tt ON tt.sample_id = s.sample_id
+    WHERE j.condition = 'melanoma' AND j.treatment = 'zelvatinib' AND s.sample_type = 'PBMC'
+), per_time AS (
+    SELECT subject, response, population, t, AVG(pct) AS pct FROM rows GROUP BY ALL
+)
+SELECT l.subject, l.population, l.t AS time_from_treatment_start, l.response,
+       b.pct AS baseline_pct, l.pct AS later_pct, l.pct - b.pct AS change
+FROM per_time l JOIN per_time b ON b.subject = l.subject AND b.population = l.population AND b.t = 0
+WHERE l.t > 0 AND l.pct IS NOT NULL AND b.pct IS NOT NULL
+"""
