@@ -14,6 +14,7 @@ from cytocohort.operators import frequency
 from cytocohort.operators.reshape import pivot_counts
 from cytocohort.operators.study import long_rows
 from cytocohort.schema import COUNT_TABLE, POPULATIONS, SAMPLE_TABLE
+from cytocohort.sources.stage import stage
 from cytocohort.sources.store import read_store, read_table
 
 FREQUENCY_COLUMNS = ("sample", "total_count", "population", "count", "percentage")
@@ -92,12 +93,15 @@ def global_positions(df: DataFrame, group: str, value: str) -> DataFrame:
     of the group's runs in earlier partitions: a table of one row per
     (partition, group).
     """
-    ordered = (
+    # The numbered rows are staged: both branches below must see the same
+    # range bounds and row ids, which a recomputation need not reproduce.
+    ordered = stage(
         df.repartitionByRange(group, value)
         .sortWithinPartitions(group, value)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))),
+        "positions",
     )
     runs = ordered.groupBy("_part", group).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_size")
