@@ -88,10 +88,11 @@ def rank_histogram(
     """
     keys = list(keys)
     hist = hist.where(F.col(value).isNotNull())
-    grid = [i / max_buckets for i in range(1, max_buckets)]
-    span = hist.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_nd"), F.percentile_approx(value, grid, QUANTILE_ACCURACY).alias("_grid")
-    )
+    # The quantile grid is one SQL literal array: building thousands of
+    # literal Columns one by one would cost a driver round trip each.
+    grid = ", ".join(f"{i / max_buckets!r}D" for i in range(1, max_buckets))
+    quantile_grid = F.expr(f"percentile_approx(`{value}`, array({grid}), {QUANTILE_ACCURACY})")
+    span = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nd"), quantile_grid.alias("_grid"))
     n_buckets = F.least(
         F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(target_per_bucket)))
     ).cast("int")
