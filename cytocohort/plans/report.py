@@ -29,6 +29,7 @@ from cytocohort.sources.results import (
     write_result_csv,
     write_summary_json,
 )
+from cytocohort.sources.stage import stage
 from cytocohort.sources.store import read_store
 from cytocohort.operators.study import cohort_shares
 
@@ -164,12 +165,16 @@ def study_report(spark: SparkSession, root: str, out_root: str | None = None) ->
     return headline(significance, summary)
 
 
-def run_pipeline(spark: SparkSession, sheets_root: str, store_root: str, out_root: str) -> DataFrame:
-    """Load the received sheets into a new store version (all or nothing),
-    then run the batch analysis on it; returns the headline row."""
-    from cytocohort.plans.load import load_study
+def run_pipeline(spark: SparkSession, csv_paths: list[str], store_root: str, out_root: str) -> DataFrame:
+    """The whole batch application: read the first existing wide CSV sheet,
+    load it into a new store version (all or nothing), then write every
+    analysis result; returns the headline row."""
+    from cytocohort.operators.sheet import cleaned
+    from cytocohort.plans.load import load_lines
+    from cytocohort.sources.sheets import first_existing, read_wide_csv
 
-    load_study(spark, sheets_root, store_root)
+    lines = read_wide_csv(spark, [first_existing(spark, csv_paths)])
+    load_lines(spark, stage(cleaned(lines), "csv-lines"), store_root)
     return study_report(spark, store_root, out_root)
 
 

@@ -222,3 +222,19 @@ def test_wide_csv_reads_by_header_and_numbers_lines(spark, scratch):
     assert sheet[5]["response"] == "NA" and sheet[6]["response"] is None
     with pytest.raises(FileNotFoundError):
         first_existing(spark, [os.path.join(folder, "absent.csv")])
+
+
+def test_pipeline_from_csv_to_report(spark, scratch):
+    from cytocohort.cohort import DEFAULT_COHORT
+    from cytocohort.plans import report
+
+    cols = HEADER.split(",")
+    path = os.path.join(scratch, "cell-count.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(HEADER + "\n" + STUDY.strip().replace("miraclib", "zelvatinib") + "\n")
+    assert DEFAULT_COHORT.treatment == "zelvatinib"
+    store, results = os.path.join(scratch, "store"), os.path.join(scratch, "results")
+    headline = report.run_pipeline(spark, [os.path.join(scratch, "absent.csv"), path], store, results).collect()[0]
+    assert headline["significant_populations"] == "None"
+    assert headline["b_cell_mean"] == "202.50"
+    assert read_store(spark, store).cell_count.count() == 8 * len(cols[-5:])
