@@ -62,11 +62,11 @@ def line_reasons(lines: DataFrame) -> Column:
     )
 
 
-def subject_rule_ok(first: DataFrame | None = None) -> Column:
+def subject_rule_ok() -> Column:
     """True when a subject's first line can form a subject row: project,
     condition, treatment and a whole age present, sex M or F, response yes,
     no or missing."""
-    ok = (
+    return (
         F.col("project").isNotNull()
         & F.col("condition").isNotNull()
         & F.col("treatment").isNotNull()
@@ -74,7 +74,6 @@ def subject_rule_ok(first: DataFrame | None = None) -> Column:
         & F.coalesce(F.col("sex").isin(*SEX_VALUES), F.lit(False))
         & (F.col("response").isNull() | F.coalesce(F.col("response").isin(*RESPONSE_VALUES), F.lit(False)))
     )
-    return ok
 
 
 def first_lines(lines: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -196,6 +195,3 @@ def type_cells(sheet: DataFrame) -> Column:
         )
     )
 
-
-def study_columns() -> tuple[str, ...]:
-    return SHEET_STUDY_COLUMNS
