@@ -16,21 +16,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The tokens as a SQL list: a named column is tested with one SQL
+# expression, instead of one literal Column per token built on the driver.
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
 def is_token(c: Column | str) -> Column:
     """True when the cell holds one of the missing-value tokens (never NULL)."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"coalesce(`{c}` IN ({_TOKENS_SQL}), false)")
     return F.coalesce(c.isin(*MISSING_TOKENS), F.lit(False))
 
 
 def is_missing(c: Column | str) -> Column:
     """True when the cell is NULL or a missing-value token."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"(`{c}` IS NULL OR coalesce(`{c}` IN ({_TOKENS_SQL}), false))")
     return c.isNull() | is_token(c)
 
 
 def clean(c: Column | str) -> Column:
     """The cell text, or NULL when it is missing."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN `{c}` IS NULL OR `{c}` IN ({_TOKENS_SQL}) THEN NULL ELSE `{c}` END")
     return F.when(~is_missing(c), c)
 
 
