@@ -68,7 +68,7 @@ def test_erfc_matches_math(spark):
         assert row["e"] == pytest.approx(math.erfc(row["x"]), rel=1e-12, abs=1e-300)
 
 
-# Values published with the reference outputs: arm sizes 993 and 975, no ties.
+# Golden values: U, p and q of five tests with arm sizes 993 and 975 and no ties.
 GOLDEN = [
     ("cd4_t_cell", 515276.0, 0.013344218813937624, 0.06672109406968811),
     ("b_cell", 459971.0, 0.055702309738266245, 0.1392557743456656),
