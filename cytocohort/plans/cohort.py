@@ -279,3 +279,38 @@ SELECT population, response, time_from_treatment_start, COUNT(*) AS n, COUNT(per
        MEDIAN(percentage) AS median
 FROM cohort GROUP BY ALL
 """
+
+# Hazen quartiles written out: 0-based position n·p − 0.5 clamped to
+# [0, n − 1], linear between the two neighbouring order statistics.
+COHORT_BOX_POINTS_SQL = COHORT_ROWS_CTE + """
+, ranked AS (
+    SELECT population, response, percentage,
+           ROW_NUMBER() OVER (PARTITION BY population, response ORDER BY percentage) - 1 AS i,
+           COUNT(*) OVER (PARTITION BY population, response) AS n
+    FROM cohort WHERE percentage IS NOT NULL
+), positions AS (
+    SELECT DISTINCT population, response, n, p,
+           LEAST(GREATEST(n * p - 0.5, 0), n - 1) AS pos
+    FROM ranked, (VALUES (0.25), (0.5), (0.75)) AS probs(p)
+), quant AS (
+    SELECT q.population, q.response, q.p,
+           MAX(CASE WHEN r.i = FLOOR(q.pos) THEN r.percentage END)
+           + (q.pos - FLOOR(q.pos)) * (MAX(CASE WHEN r.i = CEIL(q.pos) THEN r.percentage END)
+                                       - MAX(CASE WHEN r.i = FLOOR(q.pos) THEN r.percentage END)) AS v
+    FROM positions q JOIN ranked r ON r.population = q.population AND r.response = q.response
+    GROUP BY q.population, q.response, q.p, q.pos
+), boxes AS (
+    SELECT population, response,
+           MAX(CASE WHEN p = 0.25 THEN v END) AS q1, MAX(CASE WHEN p = 0.5 THEN v END) AS median,
+           MAX(CASE WHEN p = 0.75 THEN v END) AS q3
+    FROM quant GROUP BY population, response
+), whiskers AS (
+    SELECT b.population, b.response, b.q1, b.median, b.q3,
+           LEAST(b.q1, MIN(r.percentage) FILTER (WHERE r.percentage >= b.q1 - 1.5 * (b.q3 - b.q1))) AS whisker_low,
+           GREATEST(b.q3, MAX(r.percentage) FILTER (WHERE r.percentage <= b.q3 + 1.5 * (b.q3 - b.q1))) AS whisker_high
+    FROM boxes b JOIN ranked r ON r.population = b.population AND r.response = b.response
+    GROUP BY b.population, b.response, b.q1, b.median, b.q3
+)
+SELECT c.population, c.response, c.sample, c.percentage, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high
+FROM cohort c LEFT JOIN whiskers w ON w.population = c.population AND w.response = c.response
+"""
