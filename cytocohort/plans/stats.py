@@ -246,3 +246,34 @@ SELECT l.subject, l.population, l.t AS time_from_treatment_start, l.response,
 FROM per_time l JOIN per_time b ON b.subject = l.subject AND b.population = l.population AND b.t = 0
 WHERE l.t > 0 AND l.pct IS NOT NULL AND b.pct IS NOT NULL
 """
+
+
+def _correlations_sql() -> str:
+    pivot = ",\n           ".join(f"MAX(CASE WHEN population = '{p}' THEN pct END) AS {p}" for p in POPULATIONS)
+    pairs = [(a, b) for i, a in enumerate(POPULATIONS) for b in POPULATIONS[i + 1 :]]
+    branches = "\nUNION ALL\n".join(
+        f"SELECT sample_type, '{a}' AS population_a, '{b}' AS population_b, "
+        f"COUNT(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, CORR({a}, {b}) AS correlation "
+        f"FROM wide GROUP BY sample_type"
+        for a, b in pairs
+    )
+    return f"""
+WITH shares AS (
+    SELECT s.sample_id, s.sample_type, c.population,
+           CAST(c.count AS DOUBLE) * 100.0
+             / NULLIF(CAST(SUM(c.count) OVER (PARTITION BY c.sample_id) AS BIGINT), 0) AS pct
+    FROM cell_count c
+    JOIN study_sample s ON s.sample_id = c.sample_id
+    JOIN study_subject j ON j.subject_id = s.subject_id
+    JOIN study_project p ON p.project_id = j.project_id
+), wide AS (
+    SELECT sample_id, sample_type,
+           {pivot}
+    FROM shares GROUP BY sample_id, sample_type
+)
+{branches}
+"""
+
+
+# Reference SQL (DuckDB) stating what population_share_correlations returns.
+POPULATION_SHARE_CORRELATIONS_SQL = _correlations_sql()
