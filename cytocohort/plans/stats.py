@@ -277,3 +277,28 @@ WITH shares AS (
 
 # Reference SQL (DuckDB) stating what population_share_correlations returns.
 POPULATION_SHARE_CORRELATIONS_SQL = _correlations_sql()
+
+# Reference SQL (DuckDB) stating what change_from_baseline_box_stats returns.
+CHANGE_FROM_BASELINE_BOX_STATS_SQL = (
+    "WITH changes AS (" + SHARE_CHANGE_FROM_BASELINE_SQL + """
+), rows AS (
+    SELECT population, response, time_from_treatment_start AS t, change FROM changes
+    WHERE response IN ('yes', 'no') AND change IS NOT NULL
+), quart AS (
+    SELECT population, response, t, COUNT(*) AS n, QUANTILE_CONT(change, 0.25) AS q1,
+           QUANTILE_CONT(change, 0.5) AS median, QUANTILE_CONT(change, 0.75) AS q3
+    FROM rows GROUP BY population, response, t
+), boxes AS (
+    SELECT q.population, q.response, q.t, q.n, q.q1, q.median, q.q3,
+           LEAST(q.q1, MIN(r.change) FILTER (WHERE r.change >= q.q1 - 1.5 * (q.q3 - q.q1))) AS whisker_low,
+           GREATEST(q.q3, MAX(r.change) FILTER (WHERE r.change <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_high
+    FROM quart q JOIN rows r ON r.population = q.population AND r.response = q.response AND r.t = q.t
+    GROUP BY q.population, q.response, q.t, q.n, q.q1, q.median, q.q3
+)
+SELECT b.population, b.response, b.t AS time_from_treatment_start, b.n, b.q1, b.median, b.q3,
+       b.whisker_low, b.whisker_high,
+       CAST(COUNT(*) FILTER (WHERE r.change < b.whisker_low OR r.change > b.whisker_high) AS BIGINT) AS n_outliers
+FROM boxes b JOIN rows r ON r.population = b.population AND r.response = b.response AND r.t = b.t
+GROUP BY b.population, b.response, b.t, b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high
+"""
+)
