@@ -5,7 +5,7 @@ thresholds cut the score axis into grades: P(grade > k) = sigmoid(score - thresh
 share the weights, so even a rare grade is learnt from all ratings.  Two figures serve selection:
 the expected grade, and the tail probability of reaching a wanted grade.
 
-Features are the distinct words, their first three and five and last two bytes, the letter
+Features are the first three and five and the last two bytes of words, the letter
 case of their first two bytes, and whether a word repeats the one before it.
 """
 
@@ -24,7 +24,7 @@ from cytocohort.llm.words import mix, pieces, split_words
 
 FEATURE_BITS = 18
 #: Ratings the model is fitted on at most: those whose hashed document id is smallest.
-RATED_SAMPLE = 12_000
+RATED_SAMPLE = 10_000
 #: Grades of a rated document: harmful, poor, good.
 GRADES = 3
 KEEP_PROBABILITY = 0.5
@@ -51,7 +51,7 @@ def features(column: pa.Array, bits: int = FEATURE_BITS) -> tuple[np.ndarray, np
     have a unit sum of squares beyond 256 features, so that long texts do not drown their signals."""
     w = split_words(column)
     exact = split_words(column, fold_case=False)
-    kinds = [w.key]
+    kinds = []
     for k, part in enumerate((3, 5), start=1):
         kinds.append(w.part_keys(w.start, np.minimum(w.start + part, w.end)) + np.uint64(k))
     kinds.append(w.part_keys(np.maximum(w.end - 2, w.start), w.end) + np.uint64(3))
@@ -79,7 +79,7 @@ def _pack_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([piece.column("_grade"), pa.array(packed[0], pa.binary()), pa.array(packed[1], pa.binary())], names=["grade", "feature", "value"])
 
 
-def fit(rated: list[tuple[int, bytes, bytes]], grades: int = GRADES, rounds: int = 150, penalty: float = 1e-5, bits: int = FEATURE_BITS) -> OrdinalModel:
+def fit(rated: list[tuple[int, bytes, bytes]], grades: int = GRADES, rounds: int = 120, penalty: float = 3e-3, bits: int = FEATURE_BITS) -> OrdinalModel:
     """Fit the cumulative-link model to packed features of graded texts by full-batch Adam steps.
 
     Rare grades weigh more, by the square root of their rarity.  Without ratings, every document gets
@@ -145,3 +145,22 @@ def score_documents(df: DataFrame, model: OrdinalModel, wanted: int = GRADES - 1
             yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(tails.sum(axis=1)), pa.array(tails[:, wanted - 1])], names=schema.names)
 
     return rows.mapInArrow(score, schema)
+
+
+def keep_good(documents: DataFrame, ratings: DataFrame, least: float = KEEP_PROBABILITY, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents whose probability of the best grade is at least `least`, with their columns."""
+    packed = documents.select(F.struct("*").alias("_row"), F.col(text).cast("string").alias("_text"))
+    scored = score_documents(packed, fit_on_ratings(documents, ratings, id_column=id_column, text=text), id_column="_row", text="_text")
+    return scored.where(F.col("tail_probability") >= least).select("_row.*")
+
+
+def ratings_of(labels: DataFrame) -> DataFrame:
+    """Graded ratings of a label table with the columns doc_id, quality and toxic."""
+    return labels.select("doc_id", grade_of(F.col("quality"), F.col("toxic")).alias("grade"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, its probability of being good, and whether to keep it."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    model = fit_on_ratings(documents, ratings_of(spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    return score_documents(documents, model).withColumn("keep", F.col("tail_probability") >= KEEP_PROBABILITY)
