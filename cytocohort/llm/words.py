@@ -122,3 +122,13 @@ def split_words(column: pa.Array, separator: np.ndarray = WHITE_SPACE, fold_case
     words = Words(data, offsets, start, end, np.searchsorted(offsets, start, side="right") - 1, np.empty(0), sums)
     words.key = words.part_keys(start, end)
     return words
+
+
+def window_keys(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of `size` bytes, one for each position that has room for it."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return (sums[size:] - sums[:n]) * _powers_of(_INVERSE, n)
