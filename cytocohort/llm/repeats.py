@@ -186,6 +186,16 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     start = settled.column("start").to_numpy()
     yield from pa.table({"id": settled.column("id"), "start": start, "end": start + settled.column("n").to_numpy() + LENGTH - 1}).to_batches()
     rows = rows.filter(rows.column("part").is_valid()).sort_by([("key", "ascending"), ("id", "ascending"), ("start", "ascending")])
+    # Of equal stretches only the first stays.  Where one stretch is left around an anchor, its strings are unique.
+    equal = rows.column("part").combine_chunks().dictionary_encode().indices.to_numpy()
+    _, first, which = np.unique(equal, return_index=True, return_inverse=True)
+    ids, start = rows.column("id").to_numpy(), rows.column("start").to_numpy()
+    again = (ids != ids[first[which]]) | (start != start[first[which]])
+    yield from pa.table({"id": ids[again], "start": start[again], "end": (start + rows.column("n").to_numpy())[again] + LENGTH - 1}).to_batches()
+    first.sort()
+    key = rows.column("key").to_numpy()[first]
+    shared = np.concatenate([key[1:] == key[:-1], [False]]) | np.concatenate([[False], key[1:] == key[:-1]]) if len(key) else np.empty(0, bool)
+    rows = rows.take(pa.array(first[shared]))
     key, start, count = (rows.column(c).to_numpy() for c in ("key", "start", "n"))
     ids, document = np.unique(rows.column("id").to_numpy(), return_inverse=True)
     ends = np.cumsum(count + LENGTH - 1)
