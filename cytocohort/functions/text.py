@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cytocohort.schema import MISSING_TOKENS
 
 # A whole number as a sheet writes it: optional '-', digits, then optionally
-# '.' followed only by zeros ("57.0" is 57).
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0*)?$"
+# '.' followed only by zeros ("57.0" is 57).  \z also refuses a line break at the end.
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +51,7 @@ def is_whole(c: Column | str) -> Column:
 def whole_value(c: Column | str) -> Column:
     """The whole-number value of the text as a long, NULL when it is not one."""
     c = _col(c)
-    digits = F.regexp_extract(c, r"^(-?[0-9]+)(\.0*)?$", 1)
+    digits = F.regexp_extract(c, r"^(-?[0-9]+)(\.0*)?\z", 1)
     return F.when(c.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("bigint"))
 
 

@@ -41,7 +41,6 @@ from cytocohort.sources.stage import stage
 
 GRID = 32
 BAND_ROWS = 50_000
-MAX_ROUNDS = 60
 
 
 def _counts_at(hx: DataFrame, hy: DataFrame, cuts: DataFrame, sizes: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -75,23 +74,40 @@ def hodges_lehmann(
     """Median of all differences x − y per group (non-NULL values; both arms
     non-empty): keys, n1, n2, shift."""
     keys = list(keys)
-    spark = df.sparkSession
     rows = df.where(F.col(value).isNotNull() & F.col(arm).isin(x, y)).select(*keys, value, arm)
     hx = stage(rows.where(F.col(arm) == x).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")), "hl-x")
     hy = stage(rows.where(F.col(arm) == y).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")), "hl-y")
     sx = hx.groupBy(*keys).agg(F.sum("c").alias("n1"), F.min(value).alias("_minx"), F.max(value).alias("_maxx"))
     sy = hy.groupBy(*keys).agg(F.sum("c").alias("n2"), F.min(value).alias("_miny"), F.max(value).alias("_maxy"))
     sizes = join_on(sx, sy, keys)
+
+    totals = sizes.collect()
+    middle = [_difference_of_rank(hx, hy, sizes, totals, keys, value, rank, grid, band_rows) for rank in ("lower", "upper")]
+    both = join_on(middle[0].withColumnRenamed("shift", "_low"), middle[1].withColumnRenamed("shift", "_high"), keys)
+    out = join_on(sizes.select(*keys, "n1", "n2"), both, keys)
+    shift = (F.col("_low") + F.col("_high")) / 2
+    return out.select(*keys, F.col("n1").cast("long").alias("n1"), F.col("n2").cast("long").alias("n2"), shift.alias("shift"))
+
+
+def _difference_of_rank(
+    hx: DataFrame, hy: DataFrame, sizes: DataFrame, totals: list, keys: list[str], value: str, rank: str, grid: int, band_rows: int
+) -> DataFrame:
+    """The lower or upper middle difference of each group: keys, shift.
+
+    One rank at a time: every round then shrinks the interval, however many
+    pairs are tied.  An interval as narrow as the rounding of its ends holds one difference.
+    """
+    spark = hx.sparkSession
     key_fields = [hx.schema[k] for k in keys]
 
     state = {}
-    for r in sizes.collect():
+    for r in totals:
         group = tuple(r[k] for k in keys)
         n = int(r["n1"]) * int(r["n2"])
         lo = float(r["_minx"]) - float(r["_maxy"])
         hi = float(r["_maxx"]) - float(r["_miny"])
         lo = lo - max(1.0, abs(lo)) * 1e-9
-        state[group] = {"n1": int(r["n1"]), "n2": int(r["n2"]), "k": ((n + 1) // 2, n // 2 + 1), "lo": lo, "hi": hi, "clo": 0, "chi": n, "rounds": 0}
+        state[group] = {"n1": int(r["n1"]), "n2": int(r["n2"]), "k": ((n + 1) // 2 if rank == "lower" else n // 2 + 1,) * 2, "lo": lo, "hi": hi, "clo": 0, "chi": n, "rounds": 0}
 
     def wide(s) -> bool:
         # Every group is narrowed at least once, so no group ever enumerates
@@ -100,10 +116,7 @@ def hodges_lehmann(
         return too_many and (s["hi"] - s["lo"]) > 1e-12 * max(1.0, abs(s["hi"]))
 
     cut_schema = T.StructType([*key_fields, T.StructField("_g", T.LongType()), T.StructField("_d", T.DoubleType())])
-    for _ in range(MAX_ROUNDS):
-        active = {g: s for g, s in state.items() if wide(s)}
-        if not active:
-            break
+    while active := {g: s for g, s in state.items() if wide(s)}:
         cut_rows = []
         for group, s in active.items():
             step = (s["hi"] - s["lo"]) / (grid + 1)
@@ -133,8 +146,7 @@ def hodges_lehmann(
     if narrow:
         band = spark.createDataFrame(narrow, band_schema)
         shifts = shifts.unionByName(_select_in_band(hx, hy, band, keys, value, state))
-    out = join_on(sizes.select(*keys, "n1", "n2"), shifts, keys)
-    return out.select(*keys, F.col("n1").cast("long").alias("n1"), F.col("n2").cast("long").alias("n2"), "shift")
+    return shifts
 
 
 def _select_in_band(hx: DataFrame, hy: DataFrame, band: DataFrame, keys: list[str], value: str, state: dict) -> DataFrame:

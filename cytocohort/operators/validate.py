@@ -62,14 +62,14 @@ def check_unique(df: DataFrame, table: str, keys: Sequence[str], column: str | N
 
 
 def check_references(
-    child: DataFrame, parent: DataFrame, table: str, column: str, parent_column: str | None = None
+    child: DataFrame, parent: DataFrame, table: str, column: str, keys: Sequence[str], parent_column: str | None = None
 ) -> DataFrame:
-    """Child rows whose non-NULL foreign key has no parent row."""
+    """Child rows (named by their own keys) whose non-NULL foreign key has no parent row."""
     parent_column = parent_column or column
-    keys = parent.select(F.col(parent_column).alias(column))
-    orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    parents = parent.select(F.col(parent_column).alias(column))
+    orphans = child.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
     return orphans.select(
-        F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit("reference").alias("rule"), F.col(column).cast("string").alias("key")
+        F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit("reference").alias("rule"), key_text(list(keys)).alias("key")
     )
 
 

@@ -223,19 +223,14 @@ def treatment_arm_comparison(
 # named after the stored tables.
 
 COHORT_ROWS_CTE = """
-WITH totals AS (
-    SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total_count FROM cell_count GROUP BY sample_id
+WITH counted AS (
+    SELECT *, CAST(SUM(count) OVER (PARTITION BY sample_id) AS BIGINT) AS total_count FROM cell_count
 ), cohort AS (
-    SELECT j.project_id AS project, j.subject_id AS subject, s.sample_id AS sample, s.time_from_treatment_start,
-           c.population, c.count, t.total_count,
-           CAST(c.count AS DOUBLE) * 100.0 / NULLIF(t.total_count, 0) AS percentage, j.response
-    FROM study_sample s
-    JOIN study_subject j ON j.subject_id = s.subject_id
-    JOIN study_project p ON p.project_id = j.project_id
-    JOIN cell_count c ON c.sample_id = s.sample_id
-    JOIN totals t ON t.sample_id = s.sample_id
-    WHERE j.condition = 'melanoma' AND j.treatment = 'zelvatinib' AND s.sample_type = 'PBMC'
-      AND j.response IN ('yes', 'no')
+    SELECT project_id AS project, subject_id AS subject, sample_id AS sample, time_from_treatment_start, population,
+           count, total_count, IF(total_count = 0, NULL, 100.0::DOUBLE * count / total_count) AS percentage, response
+    FROM counted
+    JOIN (FROM study_sample WHERE sample_type = 'PBMC') USING (sample_id)
+    JOIN (FROM study_subject WHERE response IS NOT NULL AND (condition, treatment) = ('melanoma', 'zelvatinib')) USING (subject_id)
 )
 """
 

@@ -45,9 +45,9 @@ def integrity_breaches(tables: StudyTables) -> DataFrame:
         frames.append(row_breaches(df, name, key_text(KEYS[name]), not_null, domains.get(name)))
         column = KEYS[name][0] if len(KEYS[name]) == 1 else "sample_id|population"
         frames.append(check_unique(df, name, KEYS[name], column))
-    frames.append(check_references(tables.subject, tables.project, SUBJECT_TABLE, "project_id"))
-    frames.append(check_references(tables.sample, tables.subject, SAMPLE_TABLE, "subject_id"))
-    frames.append(check_references(tables.cell_count, tables.sample, COUNT_TABLE, "sample_id"))
+    frames.append(check_references(tables.subject, tables.project, SUBJECT_TABLE, "project_id", KEYS[SUBJECT_TABLE]))
+    frames.append(check_references(tables.sample, tables.subject, SAMPLE_TABLE, "subject_id", KEYS[SAMPLE_TABLE]))
+    frames.append(check_references(tables.cell_count, tables.sample, COUNT_TABLE, "sample_id", KEYS[COUNT_TABLE]))
     return union_all(frames).distinct()
 
 

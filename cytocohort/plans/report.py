@@ -8,6 +8,8 @@ several outputs, so they are persisted for the run and released after.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +35,17 @@ from cytocohort.sources.stage import stage
 from cytocohort.sources.store import read_store
 from cytocohort.operators.study import cohort_shares
 
-# Output names of the written results.
-FREQUENCIES_OUT = "part2_sample_population_frequencies"
-COHORT_OUT = "part3_melanoma_zelvatinib_pbmc_percentages"
-SIGNIFICANCE_OUT = "part3_population_significance"
-BOX_STATS_OUT = "part3_response_box_stats"
-BOX_OUTLIERS_OUT = "part3_response_box_outliers"
-BASELINE_OUT = "part4_baseline_melanoma_zelvatinib_pbmc_samples"
-PER_PROJECT_OUT = "part4_samples_per_project"
-BY_RESPONSE_OUT = "part4_subjects_by_response"
-BY_SEX_OUT = "part4_subjects_by_sex"
-SUMMARY_OUT = "part4_summary"
+# Each written result is named after its query.
+FREQUENCIES_OUT = "population_frequencies"
+COHORT_OUT = "cohort_frequencies"
+SIGNIFICANCE_OUT = "response_significance"
+BOX_STATS_OUT = "response_box_stats"
+BOX_OUTLIERS_OUT = "response_box_outliers"
+BASELINE_OUT = "baseline_samples"
+PER_PROJECT_OUT = "baseline_samples_per_project"
+BY_RESPONSE_OUT = "baseline_subjects_by_response"
+BY_SEX_OUT = "baseline_subjects_by_sex"
+SUMMARY_OUT = "baseline_summary"
 
 SIGNIFICANCE_SCHEMA = T.StructType(
     [
@@ -155,10 +157,15 @@ def headline(significance: DataFrame, summary: DataFrame) -> DataFrame:
     return sig.join(mean, "_one").drop("_one")
 
 
+def _results_of(spark: SparkSession, root: str) -> str:
+    """Default folder for the results of the study in root, apart from those of other studies."""
+    return work_path(spark, "study_report", hashlib.sha1(root.encode("utf-8")).hexdigest()[:12])
+
+
 def study_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Entry point of the batch analysis: write every result, then return
     the headline row (significant populations and the B-cell mean)."""
-    out_root = out_root or work_path(spark, "study_report")
+    out_root = out_root or _results_of(spark, root)
     version = run_study_report(spark, root, out_root)
     significance = read_result_csv(spark, f"{version}/{SIGNIFICANCE_OUT}", SIGNIFICANCE_SCHEMA)
     summary = read_summary_json(spark, f"{version}/{SUMMARY_OUT}", SUMMARY_SCHEMA)
@@ -180,12 +187,16 @@ def run_pipeline(spark: SparkSession, csv_paths: list[str], store_root: str, out
 
 def saved_results_view(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Read back the newest written significance table and baseline summary
-    for display; absent outputs are empty results.
+    for display; outputs absent from a given out_root are empty results.
+    Without out_root, the study's results are written first if there are none.
 
     One row per population of the significance table, with the summary's
     breakdowns and mean attached (the summary is one row).
     """
-    out_root = out_root or work_path(spark, "study_report")
+    if out_root is None:
+        out_root = _results_of(spark, root)
+        if fs.latest_committed(spark, out_root) is None:
+            run_study_report(spark, root, out_root)
     version = fs.latest_committed(spark, out_root) or f"{out_root.rstrip('/')}/_absent"
     significance = read_result_csv(spark, f"{version}/{SIGNIFICANCE_OUT}", SIGNIFICANCE_SCHEMA)
     summary = read_summary_json(spark, f"{version}/{SUMMARY_OUT}", SUMMARY_SCHEMA)

@@ -75,9 +75,9 @@ def sheet_type_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sheet_projects(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct non-missing project codes over all lines, as stored."""
+    """Distinct non-missing project codes over all lines, as stored and in order."""
     lines = read_sheet(spark, root)
-    return lines.select(clean("project").alias("project_id")).where(F.col("project_id").isNotNull()).distinct()
+    return lines.select(clean("project").alias("project_id")).where(F.col("project_id").isNotNull()).distinct().orderBy("project_id")
 
 
 def sheet_repeated_samples(spark: SparkSession, root: str) -> DataFrame:

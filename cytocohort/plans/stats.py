@@ -227,17 +227,14 @@ def population_share_correlations(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what share_change_from_baseline returns.
 
 SHARE_CHANGE_FROM_BASELINE_SQL = """
-WITH totals AS (
-    SELECT sample_id, CAST(SUM(count) AS BIGINT) AS total FROM cell_count GROUP BY sample_id
+WITH counted AS (
+    SELECT *, SUM(count) OVER (PARTITION BY sample_id) AS total FROM cell_count
 ), rows AS (
-    SELECT j.subject_id AS subject, j.response, c.population, s.time_from_treatment_start AS t,
-           CAST(c.count AS DOUBLE) * 100.0 / NULLIF(tt.total, 0) AS pct
-    FROM study_sample s
-    JOIN study_subject j ON j.subject_id = s.subject_id
-    JOIN study_project p ON p.project_id = j.project_id
-    JOIN cell_count c ON c.sample_id = s.sample_id
-    JOIN totals tt ON tt.sample_id = s.sample_id
-    WHERE j.condition = 'melanoma' AND j.treatment = 'zelvatinib' AND s.sample_type = 'PBMC'
+    SELECT subject_id AS subject, response, population, time_from_treatment_start AS t,
+           IF(total = 0, NULL, 100.0::DOUBLE * count / total) AS pct
+    FROM counted
+    JOIN (FROM study_sample WHERE sample_type = 'PBMC') USING (sample_id)
+    JOIN (FROM study_subject WHERE (condition, treatment) = ('melanoma', 'zelvatinib')) USING (subject_id)
 ), per_time AS (
     SELECT subject, response, population, t, AVG(pct) AS pct FROM rows GROUP BY ALL
 )

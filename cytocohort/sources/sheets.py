@@ -32,11 +32,13 @@ def read_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Cells are strings bound by header name, extra columns are kept out,
     missing required columns raise with their sorted names.  line_no counts
     data lines from 1 within each file, in file order: the scan records each
-    row's file and split offset, and row ids grow within a split.
+    row's file and split offset, and row ids grow within a split.  Files read
+    together must order their columns alike; otherwise the read fails.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .csv(list(paths))
@@ -45,6 +47,7 @@ def read_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     notes = F.col("notes") if "notes" in raw.columns else F.lit(None).cast("string")
     tagged = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         *[F.col(c) for c in SHEET_STUDY_COLUMNS],
@@ -52,6 +55,6 @@ def read_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     # One file is one delivery (hundreds to thousands of lines), so numbering
     # its lines in one window partition per file is bounded.
-    order = Window.partitionBy("file_name").orderBy("_block", "_row")
+    order = Window.partitionBy("_path").orderBy("_block", "_row")
     numbered = tagged.withColumn("line_no", F.row_number().over(order).cast("long"))
     return numbered.select("file_name", "line_no", *SHEET_STUDY_COLUMNS, "notes")

@@ -96,10 +96,10 @@ def late_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def arrival_counts(spark: SparkSession, state_root: str, sheet: DataFrame) -> DataFrame:
-    """Final counts per (site, export day) of the counted (on-time) files."""
+    """Final counts per (site, export day in UTC) of the counted (on-time) files."""
     counted = _records(spark, state_root).where(~F.col("late")).dropDuplicates(["file_name"])
     lines = sheet.select("file_name", "line_no").distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
-    per_file = counted.join(lines, "file_name", "left").withColumn("export_day", F.to_date("exported_at"))
+    per_file = counted.join(lines, "file_name", "left").withColumn("export_day", F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int")))
     return per_file.groupBy("site_code", "export_day").agg(
         F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("n_lines")
     )

@@ -36,12 +36,12 @@ def test_planted_faults_are_found(spark, scratch):
         ("study_subject", "sex", "domain", "u1"),
         ("study_subject", "response", "domain", "u1"),
         ("study_subject", "age", "not_null", "u2"),
-        ("study_subject", "project_id", "reference", "p9"),
-        ("study_sample", "subject_id", "reference", "u7"),
+        ("study_subject", "project_id", "reference", "u2"),
+        ("study_sample", "subject_id", "reference", "s2"),
         ("cell_count", "sample_id|population", "unique", "s1|b_cell"),
         ("cell_count", "population", "domain", "s1|t_cell"),
         ("cell_count", "count", "domain", "s3|nk_cell"),
-        ("cell_count", "sample_id", "reference", "s3"),
+        ("cell_count", "sample_id", "reference", "s3|nk_cell"),
     }
     assert found == expected
 

@@ -131,3 +131,11 @@ def test_ranks_do_not_depend_on_bucketing(spark):
     srt = np.sort(values)
     for v, b in below.items():
         assert b == int(np.searchsorted(srt, v, side="left"))
+
+
+def test_shift_of_tied_values_on_either_side_of_the_middle(spark):
+    rows = [("g", float(v), "yes") for v in [0] * 5 + [1] * 5] + [("g", 0.0, "no")] * 10
+    df = spark.createDataFrame(rows, "k string, v double, arm string")
+    from cytocohort.operators.pairwise import hodges_lehmann
+
+    assert hodges_lehmann(df, ["k"], "v", "arm", band_rows=10).first()["shift"] == pytest.approx(0.5)
