@@ -37,8 +37,9 @@ def folded(word: Column) -> Column:
 
 
 def _shingle(size: int, at: Column, array: str) -> Column:
-    """Hash of the `size` words from position `at` (0 is first); past the end, of fewer."""
-    return F.xxhash64(*[folded(F.get(F.col(array), at + k)) for k in range(size)])
+    """Hash of the `size` words from position `at` (0 is first); past the end, of fewer.
+    All letters are in lower case here, which costs less than `folded` and at most adds candidates."""
+    return F.xxhash64(*[F.lower(F.get(F.col(array), at + k)) for k in range(size)])
 
 
 def item_windows(items: DataFrame, size: int = WINDOW_WORDS, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -49,11 +50,14 @@ def item_windows(items: DataFrame, size: int = WINDOW_WORDS, item_id: str = "ite
 
 
 def _shingles_of(documents: DataFrame, size: int) -> DataFrame:
-    return documents.select("id", "version", "words", F.posexplode("words").alias("at", "word")).withColumn("shingle", _shingle(size, F.col("at"), "words"))
+    """One row for each word, with the shingle from there on, and a closing row without shingle for each document."""
+    exploded = documents.select("id", "version", "words", F.posexplode("words").alias("at", "word"))
+    return exploded.withColumn("shingle", F.when(F.col("at") < F.size("words") - 1, _shingle(size, F.col("at"), "words")))
 
 
 def _matches(documents: DataFrame, windows: DataFrame, size: int, window_words: int) -> DataFrame:
-    """Where the windows (all of at least `size` words) occur: id, version, start, end, window_id."""
+    """Where the windows (all of at least `size` words) occur: id, version, start, end, window_id, n_words.
+    The closing row of each document stays, with a null window_id, so that one scan also counts words."""
     each = windows.select("window_id", "window", F.posexplode(F.slice("window", F.lit(1), F.size("window") - size + 1)).alias("offset", "word"))
     each = stage(each.select("window_id", "window", "offset", _shingle(size, F.col("offset"), "window").alias("shingle")), "benchmark-shingles")
     wanted = each.select("shingle").distinct()
@@ -64,12 +68,14 @@ def _matches(documents: DataFrame, windows: DataFrame, size: int, window_words:
     rarest = stage(ranked.where("rank = 1 AND count > 0").select("shingle", "window_id", "window", "offset"), "rarest-shingles")
     start = F.col("at") - F.col("offset")
     length = F.size("window")
-    fits = (start >= 0) & (start + length <= F.size("words"))
+    n_words = F.size("words") - 1
+    fits = (start >= 0) & (start + length <= n_words)
     # Word by word, not with a lambda over the array: that keeps the explosion, the join and this
     # check in one generated loop, which never copies a text's word array for each of its words.
     same = [(length <= k) | (folded(F.get("words", start + k)) == F.get("window", F.lit(k))) for k in range(window_words)]
-    found = _shingles_of(documents, size).join(F.broadcast(rarest), "shingle").where(reduce(Column.__and__, same, fits))
-    return found.select("id", "version", start.alias("start"), (start + length).alias("end"), "window_id")
+    found = _shingles_of(documents, size).alias("d").join(F.broadcast(rarest.alias("r")), reduce(Column.__and__, same, (F.col("d.shingle") == F.col("r.shingle")) & fits), "left")
+    found = found.where(F.col("window_id").isNotNull() | (F.col("at") == n_words))
+    return found.select("id", "version", start.alias("start"), (start + length).alias("end"), "window_id", n_words.cast("long").alias("n_words"))
 
 
 def find_items(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id") -> DataFrame:
@@ -78,7 +84,7 @@ def find_items(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS,
     A word inside any occurrence of a window is hit.  Null texts have no words; items without words or with a
     null id are never reported.  Rows of equal id and text share their result; each gives a row.
     """
-    docs = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), words(F.col(text)).alias("words"))
+    docs = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.concat(words(F.col(text)), F.array(F.lit(None).cast("string"))).alias("words"))
     owned = stage(item_windows(items.where(F.col(item_id).isNotNull()), size, item_id, text).withColumn("window_id", F.xxhash64("window")), "benchmark-windows")
     windows = owned.select("window_id", "window", F.size("window").alias("n")).distinct()
     single, n = windows.where("n = 1").isEmpty(), windows.count()
@@ -89,14 +95,17 @@ def find_items(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS,
         parts.append(_matches(docs, inside.where("n > 1"), 2, size))
         if not single:
             parts.append(_matches(docs, inside.where("n = 1"), 1, 1))
-    found = stage(reduce(DataFrame.unionByName, parts).distinct(), "benchmark-matches")
+    # Closing rows count the words; those of the first scan are enough.
+    parts = [parts[0], *[p.where("window_id IS NOT NULL") for p in parts[1:]]]
+    all_rows = stage(reduce(DataFrame.unionByName, parts), "benchmark-matches")
+    found = all_rows.where("window_id IS NOT NULL").drop("n_words").distinct()
     key = ["id", "version"]
     covered = F.max("end").over(Window.partitionBy(*key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.greatest(F.col("end") - F.greatest(F.col("start"), F.coalesce(covered, F.lit(0))), F.lit(0))
     hits = found.select(*key, "start", "end").distinct().withColumn("fresh", fresh).groupBy(*key).agg(F.sum("fresh").alias("n_hit"))
     named = found.select(*key, "window_id").distinct().join(owned.select("window_id", F.col("item").cast("string").alias("item")), "window_id")
     named = named.groupBy(*key).agg(F.array_sort(F.collect_set("item")).alias("items"))
-    counted = docs.select("id", "version", F.size("words").cast("long").alias("n_words")).alias("d")
+    counted = all_rows.where("window_id IS NULL").select("id", "version", "n_words")
     for side in (hits, named):
         side = side.withColumnsRenamed({"id": "_id", "version": "_version"})
         counted = counted.join(side, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left").drop("_id", "_version")
