@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = (75, 100)
 #: Entries of the broadcast table of frequent shingles: 2 MB.
 FREQUENT_SHINGLES = 1 << 17
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 TOKEN_BITS = 48
 _TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 
@@ -181,13 +181,13 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     lists = stage(lists.join(equal.where("id = first").select("id"), "id", "left_semi").distinct(), "shingle-lists")
     members = lists.select("id").distinct()
     texts = stage(documents.join(members, "id", "left_semi").dropDuplicates(["id"]), "similar-texts")
-    links = equal.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     tested = None
     similar_size = F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * part
     labels = lists.select("id", F.col("id").alias("component")).distinct()
     for turn in range(PIVOT_ROUNDS + 1):
         known = lists.join(labels, "id")
-        spread = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("id", "n", "component"), F.xxhash64("component", "id", F.lit(turn)) if turn else F.col("id")).alias("pivot")).where("low < high")
+        pivot = F.min_by(F.struct("id", "n", "component"), F.xxhash64("component", "id", F.lit(turn)) if turn else F.col("id"))
+        spread = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("pivot")).where("low < high")
         if turn < PIVOT_ROUNDS:
             pairs = known.join(spread, "token").where("component <> pivot.component").select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"), F.col("n").alias("n_a"), F.col("pivot.n").alias("n_b")).where(similar_size)
         else:
@@ -201,12 +201,17 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
             pairs = left.join(right, ["token", "block"]).where("a < b AND component_a <> component_b").where(similar_size & enough)
         pairs = pairs.select("a", "b").distinct()
         if tested is not None:
-            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
         found = stage(_verify(pairs, texts), "compared-sets")
-        tested = found if tested is None else tested.unionByName(found)
-        groups = stage(components(links.unionByName(tested.where("linked").select("a", "b"))), "similar-groups")
-        if turn < PIVOT_ROUNDS:
-            labels = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+        tested = found.select("a", "b") if tested is None else tested.unionByName(found.select("a", "b"))
+        linked = found.where("linked")
+        if linked.isEmpty():
+            continue
+        # Only links between the components known so far are left to contract.
+        ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
+        merged = components(linked.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+        labels = stage(labels.join(merged.toDF("component", "_merged"), "component", "left").select("id", F.coalesce("_merged", "component").alias("component")), "similar-groups")
+    groups = equal.join(labels.withColumnRenamed("id", "first"), "first", "left").select(F.col("id").alias("node"), F.coalesce("component", "first").alias("component"))
     joined = sets.join(groups, F.col("id") == F.col("node"), "left")
     return joined.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
