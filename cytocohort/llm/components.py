@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from cytocohort.sources.stage import stage
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _parents(links: DataFrame) -> DataFrame:
+    """Smallest and largest parent (low, high) of every node; a node without one is its own."""
+    each = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("up")), F.struct(F.col("b").alias("node"), F.col("b").alias("up")))
+    return links.select(F.inline(each)).groupBy("node").agg(F.min("up").alias("low"), F.max("up").alias("high"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,15 +25,13 @@ def components(links: DataFrame) -> DataFrame:
     links has two long columns a and b in either order; repeated links and links to oneself do no harm.
     """
     links = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = _state(links)
-    while True:
+    # In a graph of stars, no node has two parents.
+    while not _parents(links).where("low < high").isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         far = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         far = stage(far, "links")
         near = far.groupBy("a").agg(F.min("b").alias("m"))
         moved = far.join(near, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        links, before = stage(moved, "links"), state
-        state = _state(links)
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        links = stage(moved, "links")
+    return _parents(links).select("node", F.col("low").alias("component"))
