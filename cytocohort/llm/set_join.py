@@ -9,8 +9,9 @@ Similar sets have similar answers, and the join uses that instead of comparing a
 1. Equal sets are one set.
 2. Each list compares all its sets with one pivot, and linked sets become one component.  A few rounds with
    changing pivots join the large groups of copies.
-3. Only pairs of a list that still lie in different components are left.  Blocks of similar size and the positions
-   of the shared shingle skip those that cannot reach the similarity; the others are compared exactly.
+3. Only pairs of a list that still lie in different components are left.  Blocks of similar size, the positions of
+   the first shared shingle and small sketches skip those that cannot reach the similarity; the others are compared
+   exactly.
 
 So no link that could join two components is lost, whatever the size of a group.
 """
@@ -35,6 +36,8 @@ SIMILARITY = (75, 100)
 FREQUENT_SHINGLES = 1 << 17
 PIVOT_ROUNDS = 2
 TOKEN_BITS = 48
+#: 64-bit numbers in the sketch of a set.
+SKETCH_WORDS = 8
 _TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 
 
@@ -92,7 +95,8 @@ def _least_overlap(n: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and fingerprint of every document's set."""
+    """Size, fingerprint and sketch of every document's set.  A bit of the sketch tells whether an odd number of
+    shingles fall on it, so two sketches differ in no more bits than their sets differ in shingles."""
     for piece in pieces(batches, "text"):
         text, token = shingle_sets(piece.column("text"))
         n = np.bincount(text, minlength=piece.num_rows)
@@ -101,7 +105,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seed in (1, 2):
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(token + np.uint64(seed << 50)), dtype=np.uint64)])
             prints.append(pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(n.astype(np.int64)), *prints], names=["id", "n", "p1", "p2"])
+        sketch = np.zeros(piece.num_rows * SKETCH_WORDS, dtype=np.uint64)
+        np.bitwise_xor.at(sketch, text * SKETCH_WORDS + (token >> np.uint64(6)).astype(np.int64) % SKETCH_WORDS, np.uint64(1) << (token & np.uint64(63)))
+        starts = pa.array(np.arange(piece.num_rows + 1, dtype=np.int32) * SKETCH_WORDS)
+        sketches = pa.ListArray.from_arrays(starts, pa.array(sketch.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(n.astype(np.int64)), *prints, sketches], names=["id", "n", "p1", "p2", "sketch"])
 
 
 def _index(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -173,7 +181,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     """
     part, whole = SIMILARITY
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sets = stage(documents.mapInArrow(_describe, "id long, n long, p1 long, p2 long"), "shingle-sets")
+    sets = stage(documents.mapInArrow(_describe, "id long, n long, p1 long, p2 long, sketch array<long>"), "shingle-sets")
     groups = sets.where("n > 0").groupBy("n", "p1", "p2").agg(F.min("id").alias("first"))
     equal = stage(sets.where("n > 0").join(groups, ["n", "p1", "p2"]).select("id", "first").distinct(), "equal-sets")
     lists = _shared(_index(documents.where("id IS NOT NULL"), _frequent_shingles(documents)))
@@ -193,11 +201,14 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         else:
             # Blocks of sizes within a factor of 4/3: similar sets lie in the same or neighbouring blocks.
             block = F.floor(F.log("n") / float(np.log(whole / part)))
-            left = known.join(spread.select("token"), "token", "left_semi").select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"), block.alias("block"))
-            right = left.toDF("token", "b", "n_b", "at_b", "component_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0, 1)])))
-            # The sets can share this shingle, those behind it and those before it.
-            most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) + F.least("at_a", "at_b")
-            enough = most * (whole + part) >= (F.col("n_a") + F.col("n_b")) * part
+            left = known.join(spread.select("token"), "token", "left_semi").join(sets.select("id", "sketch").dropDuplicates(["id"]), "id")
+            left = left.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"), block.alias("block"))
+            right = left.toDF("token", "b", "n_b", "at_b", "component_b", "sketch_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0, 1)])))
+            # At their first shared shingle, sets can share only this one and those behind it.  Every pair meets there.
+            both = F.col("n_a") + F.col("n_b")
+            most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+            differ = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS))
+            enough = (most * (whole + part) >= both * part) & (differ * (whole + part) <= both * (whole - part))
             pairs = left.join(right, ["token", "block"]).where("a < b AND component_a <> component_b").where(similar_size & enough)
         pairs = pairs.select("a", "b").distinct()
         if tested is not None:
