@@ -7,7 +7,7 @@ queries find breaches in one pass over the lines and de-duplicate only the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytocohort.functions import clean, is_token, whole_value
@@ -26,6 +26,7 @@ from cytocohort.schema import (
 from cytocohort.sources import fs
 from cytocohort.sources.store import StoreNotFoundError
 
+CODE_COLUMNS = ("project", "subject", "condition", "sex", "treatment", "response", "sample", "sample_type")
 CELL_COLUMNS = ("file_name", "line_no", "column", "raw_value")
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -96,6 +97,20 @@ def sheet_repeated_samples(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sheet_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Codes spelled unlike their usual spelling, from which they differ only in case or outer white space.
+
+    Exact cohort filters miss such lines.  The usual spelling is the one on most lines, of equals the smallest text.
+    One row per column and other spelling, with the lines of both."""
+    lines = read_sheet(spark, root).select("file_name", "line_no", *CODE_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), clean(c).alias("found")) for c in CODE_COLUMNS])
+    spellings = lines.select(F.inline(cells)).where("found IS NOT NULL").groupBy("column", "found").agg(F.count(F.lit(1)).alias("n_lines"))
+    code = F.lower(F.regexp_replace("found", r"(?U)^\s+|\s+\z", ""))
+    ranked = Window.partitionBy("column", code).orderBy(F.desc("n_lines"), "found")
+    usual = spellings.withColumn("first", F.first(F.struct("found", "n_lines")).over(ranked))
+    return usual.where("found <> first.found").select("column", "found", F.col("first.found").alias("usual"), "n_lines", F.col("first.n_lines").alias("n_usual"))
+
+
 def sheet_missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per text column: distinct lines, NULL cells, token cells and missing.
 
@@ -350,6 +365,19 @@ SHEET_MISSING_VALUE_PROFILE_SQL = (
     )
 )
 
+SHEET_SPELLING_VARIANTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, {", ".join(CODE_COLUMNS)} FROM count_sheet),
+cells AS (UNPIVOT lines ON {", ".join(CODE_COLUMNS)} INTO NAME "column" VALUE found),
+spellings AS (
+    SELECT "column", found, lower(regexp_replace(found, '^\\s+|\\s+$', '', 'g')) AS code, COUNT(*) AS n_lines
+    FROM cells WHERE NOT {_missing_sql('found')} GROUP BY ALL
+)
+SELECT s."column", s.found, u.found AS usual, s.n_lines, u.n_lines AS n_usual
+FROM spellings s
+JOIN (SELECT DISTINCT ON ("column", code) * FROM spellings ORDER BY "column", code, n_lines DESC, found) u
+  ON s."column" = u."column" AND s.code = u.code AND s.found <> u.found
+"""
+
 SHEET_REPEATED_SAMPLES_SQL = f"""
 WITH lines AS (SELECT DISTINCT * EXCLUDE (notes) FROM count_sheet WHERE NOT {_missing_sql('sample')})
 SELECT sample, COUNT(*) AS n_lines,
