@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytocohort.llm.components import components
@@ -36,6 +36,8 @@ SIMILARITY = (75, 100)
 FREQUENT_SHINGLES = 1 << 17
 PIVOT_ROUNDS = 2
 TOKEN_BITS = 48
+#: Pairs whose ids are broadcast to find their texts, at most about 64 MB; the ids of more pairs are shuffled.
+BROADCAST_PAIRS = 1 << 20
 #: 64-bit numbers in the sketch of a set.
 SKETCH_WORDS = 8
 _TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
@@ -154,8 +156,15 @@ def _shared(index: DataFrame) -> DataFrame:
     return index.repartition("token").mapInArrow(keep, index.schema)
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with whether their sets reach the similarity."""
+def _close_sketches() -> Column:
+    """False for sets a and b whose sketches differ in more bits than similar sets can in shingles."""
+    part, whole = SIMILARITY
+    differ = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS))
+    return differ * (whole + part) <= (F.col("n_a") + F.col("n_b")) * (whole - part)
+
+
+def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs (a, b) with whether their sets reach the similarity.  Only texts of these pairs are shuffled."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, whole = SIMILARITY
@@ -169,6 +178,10 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             total = sum(np.bincount((s >> np.uint64(TOKEN_BITS)).astype(np.int64), minlength=piece.num_rows) for s in sets) - common
             yield pa.RecordBatch.from_arrays([piece.column("a"), piece.column("b"), pa.array((common * whole >= total * part) & (common > 0))], names=["a", "b", "linked"])
 
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        ends = F.broadcast(ends)
+    texts = documents.join(ends, "id", "left_semi").dropDuplicates(["id"])
     joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean")
 
@@ -187,8 +200,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     lists = _shared(_index(documents.where("id IS NOT NULL"), _frequent_shingles(documents)))
     # Of equal sets only the first stays in the lists.
     lists = stage(lists.join(equal.where("id = first").select("id"), "id", "left_semi").distinct(), "shingle-lists")
-    members = lists.select("id").distinct()
-    texts = stage(documents.join(members, "id", "left_semi").dropDuplicates(["id"]), "similar-texts")
+    sketches = sets.select("id", "sketch").dropDuplicates(["id"])
     tested = None
     similar_size = F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * part
     labels = lists.select("id", F.col("id").alias("component")).distinct()
@@ -197,23 +209,25 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         pivot = F.min_by(F.struct("id", "n", "component"), F.xxhash64("component", "id", F.lit(turn)) if turn else F.col("id"))
         spread = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("pivot")).where("low < high")
         if turn < PIVOT_ROUNDS:
-            pairs = known.join(spread, "token").where("component <> pivot.component").select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"), F.col("n").alias("n_a"), F.col("pivot.n").alias("n_b")).where(similar_size)
+            pairs = known.join(spread, "token").where("component <> pivot.component").select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"), F.col("n").alias("n_a"), F.col("pivot.n").alias("n_b")).where(similar_size).distinct()
+            for end in ("a", "b"):
+                pairs = pairs.join(sketches.toDF(end, f"sketch_{end}"), end)
+            pairs = pairs.where(_close_sketches())
         else:
             # Blocks of sizes within a factor of 4/3: similar sets lie in the same or neighbouring blocks.
             block = F.floor(F.log("n") / float(np.log(whole / part)))
-            left = known.join(spread.select("token"), "token", "left_semi").join(sets.select("id", "sketch").dropDuplicates(["id"]), "id")
+            left = known.join(spread.select("token"), "token", "left_semi").join(sketches, "id")
             left = left.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"), block.alias("block"))
             right = left.toDF("token", "b", "n_b", "at_b", "component_b", "sketch_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0, 1)])))
             # At their first shared shingle, sets can share only this one and those behind it.  Every pair meets there.
             both = F.col("n_a") + F.col("n_b")
             most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-            differ = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS))
-            enough = (most * (whole + part) >= both * part) & (differ * (whole + part) <= both * (whole - part))
+            enough = (most * (whole + part) >= both * part) & _close_sketches()
             pairs = left.join(right, ["token", "block"]).where("a < b AND component_a <> component_b").where(similar_size & enough)
         pairs = pairs.select("a", "b").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        found = stage(_verify(pairs, texts), "compared-sets")
+        found = stage(_verify(stage(pairs, "candidate-pairs"), documents), "compared-sets")
         tested = found.select("a", "b") if tested is None else tested.unionByName(found.select("a", "b"))
         linked = found.where("linked")
         if linked.isEmpty():
