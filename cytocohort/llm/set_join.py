@@ -215,15 +215,17 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
             pairs = pairs.where(_close_sketches())
         else:
             # Blocks of sizes within a factor of 4/3: similar sets lie in the same or neighbouring blocks.
+            # The smaller set is on the left, so the right side needs only its own block and the one below.
             block = F.floor(F.log("n") / float(np.log(whole / part)))
             left = known.join(spread.select("token"), "token", "left_semi").join(sketches, "id")
             left = left.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"), block.alias("block"))
-            right = left.toDF("token", "b", "n_b", "at_b", "component_b", "sketch_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0, 1)])))
+            right = left.toDF("token", "b", "n_b", "at_b", "component_b", "sketch_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0)])))
             # At their first shared shingle, sets can share only this one and those behind it.  Every pair meets there.
             both = F.col("n_a") + F.col("n_b")
             most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
             enough = (most * (whole + part) >= both * part) & _close_sketches()
-            pairs = left.join(right, ["token", "block"]).where("a < b AND component_a <> component_b").where(similar_size & enough)
+            pairs = left.join(right, ["token", "block"]).where("(n_a < n_b OR n_a = n_b AND a < b) AND component_a <> component_b").where(similar_size & enough)
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = pairs.select("a", "b").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
