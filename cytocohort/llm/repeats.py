@@ -7,10 +7,11 @@ its own.  Comparing all suffixes of a corpus would move every text many times, s
    have equal anchors, so a string whose anchor occurs once in the corpus is unique.
 2. The stretches around repeated anchors are dealt into shards by anchor, so equal strings meet.  Equal
    stretches of one task are settled there: all but the first go.
+   An anchor of very many documents is dealt over several shards.
 3. Each shard sorts the suffixes of its stretches by prefix doubling (only groups that are still tied are
-   sorted again), and common prefixes of neighbours show which strings are equal.  Shards are of bounded
-   size; where the stretches of one anchor fill several, a binary search in the sorted strings of those before
-   merges them.
+   sorted again), and common prefixes of neighbours show which strings are equal.  Shards are of bounded size.
+4. Where the stretches of one anchor fill several shards, each reports the first place of every string, and those
+   places meet by the string's hash: all but the earliest repeat it.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytocohort.llm.words import mix, pieces, text_bytes, window_keys
+from cytocohort.sources.stage import stage
 
 LENGTH = 100
 ANCHOR = 32
 SHARD_BYTES = 2 << 20
+#: Documents whose stretches around one anchor go to one shard.
+SHARD_DOCUMENTS = 8192
 
 
 def anchors(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -77,8 +81,14 @@ def _report_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(deal), pa.array(keys), pa.concat_arrays([ids, pa.nulls(len(marks), pa.int64())]), pa.array(settled)], names=["deal", "key", "id", "settled"])
 
 
+def _table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """All rows of a task, which may have no batch at all."""
+    held = list(batches)
+    return pa.Table.from_batches(held) if held else pa.table({})
+
+
 def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(list(batches))
+    rows = _table(batches)
     if rows.num_rows:
         key, settled = rows.column("key").to_numpy(), rows.column("settled").to_numpy()
         marked = rows.column("id").is_null().to_numpy()
@@ -88,9 +98,9 @@ def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from rows.filter(pa.array((settled | found) & ~marked)).select(["id", "key"]).to_batches()
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches around repeated anchors: key, id, start, n (strings), part (their bytes); part is null where an equal
-    stretch of the same piece comes earlier."""
+def _stretches(batches: Iterator[pa.RecordBatch], hot: np.ndarray, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches around repeated anchors: key, id, start, n (strings), part (their bytes), split; part is null where an
+    equal stretch of the same piece comes earlier.  The anchors `hot` (sorted) are split into as many keys as `shards` says."""
     for piece in pieces(batches, "text"):
         wanted = piece.column("keys")
         text, first, count, key = anchors(piece.column("text"))
@@ -108,8 +118,14 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if seen.setdefault(part, place) == place:  # the first, or the same place of a repeated row
                 parts[i] = part
         settled = np.array([p is None for p in parts], dtype=bool)
+        split = np.zeros(len(key), dtype=bool)
+        if len(hot):
+            at = np.minimum(np.searchsorted(hot, key), len(hot) - 1)
+            split = hot[at] == key
+            shard = mix(ids[text].astype(np.int64).view(np.uint64)) % shards[at]
+            key = np.where(split, mix(key + shard), key)
         deal = np.where(settled, mix(np.arange(len(text), dtype=np.uint64)).view(np.int64), key.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(deal), pa.array(ids[text].astype(np.int64)), pa.array(start), pa.array(count), pa.array(parts, pa.binary())], names=["key", "id", "start", "n", "part"])
+        yield pa.RecordBatch.from_arrays([pa.array(deal), pa.array(ids[text].astype(np.int64)), pa.array(start), pa.array(count), pa.array(parts, pa.binary()), pa.array(split)], names=["key", "id", "start", "n", "part", "split"])
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -177,29 +193,40 @@ def _earliest(data: np.ndarray, where: np.ndarray, place: np.ndarray) -> tuple[n
     return group, place[first], where[first]
 
 
+def _ranges(ids: np.ndarray, start: np.ndarray, end: np.ndarray, string: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows deal, id, start, end, string; rows of one string are dealt to one task."""
+    deal = mix(np.arange(len(ids), dtype=np.uint64)) if string is None else string
+    strings = pa.nulls(len(ids), pa.int64()) if string is None else pa.array(string.view(np.int64))
+    yield pa.RecordBatch.from_arrays([pa.array(deal.view(np.int64)), pa.array(ids), pa.array(start), pa.array(end), strings], names=["deal", "id", "start", "end", "string"])
+
+
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges (id, start, end) that repeat an earlier string."""
-    rows = pa.Table.from_batches(list(batches))
+    """Byte ranges (id, start, end) that repeat an earlier string.  Those with a hash in `string` are the first place of
+    a string in this shard, and other shards may hold the string too."""
+    rows = _table(batches)
     if not rows.num_rows:
         return
     settled = rows.filter(rows.column("part").is_null())
     start = settled.column("start").to_numpy()
-    yield from pa.table({"id": settled.column("id"), "start": start, "end": start + settled.column("n").to_numpy() + LENGTH - 1}).to_batches()
-    rows = rows.filter(rows.column("part").is_valid()).sort_by([("key", "ascending"), ("id", "ascending"), ("start", "ascending")])
-    # Of equal stretches only the first stays.  Where one stretch is left around an anchor, its strings are unique.
+    yield from _ranges(settled.column("id").to_numpy(), start, start + settled.column("n").to_numpy() + LENGTH - 1)
+    rows = rows.filter(rows.column("part").is_valid()).sort_by([("id", "ascending"), ("start", "ascending")])
+    # Of equal stretches only the first stays.  Where one stretch is left around a whole anchor, its strings are unique.
     equal = rows.column("part").combine_chunks().dictionary_encode().indices.to_numpy()
     _, first, which = np.unique(equal, return_index=True, return_inverse=True)
     ids, start = rows.column("id").to_numpy(), rows.column("start").to_numpy()
     again = (ids != ids[first[which]]) | (start != start[first[which]])
-    yield from pa.table({"id": ids[again], "start": start[again], "end": (start + rows.column("n").to_numpy())[again] + LENGTH - 1}).to_batches()
-    first.sort()
-    key = rows.column("key").to_numpy()[first]
+    yield from _ranges(ids[again], start[again], (start + rows.column("n").to_numpy())[again] + LENGTH - 1)
+    key = rows.column("key").to_numpy()
+    first = first[np.lexsort((first, key[first]))]
+    key = key[first]
     shared = np.concatenate([key[1:] == key[:-1], [False]]) | np.concatenate([[False], key[1:] == key[:-1]]) if len(key) else np.empty(0, bool)
+    shared |= rows.column("split").to_numpy()[first]
     rows = rows.take(pa.array(first[shared]))
+    split = rows.column("split").to_numpy()
     key, start, count = (rows.column(c).to_numpy() for c in ("key", "start", "n"))
     ids, document = np.unique(rows.column("id").to_numpy(), return_inverse=True)
     ends = np.cumsum(count + LENGTH - 1)
-    begin, known, held = 0, None, None
+    begin = 0
     while begin < len(key):
         base = ends[begin - 1] if begin else 0
         stop = max(begin + 1, int(np.searchsorted(ends, base + SHARD_BYTES, side="right")))
@@ -213,29 +240,38 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         where = np.repeat(opening, n) + within
         place = (np.repeat(document[begin:stop], n) << 40) | (np.repeat(start[begin:stop], n) + within)
         group, earliest, example = _earliest(data, where, place)
-        follows = begin > 0 and key[begin] == key[begin - 1]
-        goes_on = stop < len(key) and key[stop] == key[stop - 1]
-        if follows or goes_on:
-            # Bytes of UTF-8 are below 255, so adding one keeps their order and leaves no zero, which NumPy would strip.
-            strings = (np.lib.stride_tricks.sliding_window_view(data, LENGTH)[example] + np.uint8(1)).reshape(-1).view(f"S{LENGTH}")
-            if follows:
-                at = np.minimum(np.searchsorted(known, strings), len(known) - 1)
-                both = known[at] == strings
-                earliest[both] = np.minimum(earliest[both], held[at[both]])
-                strings, earliest_all = np.concatenate([known, strings[~both]]), np.concatenate([held, earliest[~both]])
-                sort = np.argsort(strings, kind="stable")
-                known, held = strings[sort], earliest_all[sort]
-            else:
-                known, held = strings, earliest.copy()
+        # Strings around an anchor that has stretches in other shards.
+        partial = split[begin:stop].copy()
+        for edge, beyond in ((begin, begin - 1), (stop - 1, stop)):
+            if 0 <= beyond < len(key) and key[beyond] == key[edge]:
+                partial |= key[begin:stop] == key[edge]
+        # Equal strings have equal anchors, so all places of a string are partial or none is.
+        chosen = np.unique(group[np.repeat(partial, n)])
+        at = earliest[chosen]
+        strings = mix(window_keys(data, LENGTH)[example[chosen]]) if len(chosen) else np.empty(0, np.uint64)
+        yield from _ranges(ids[at >> 40], at & ((1 << 40) - 1), (at & ((1 << 40) - 1)) + LENGTH, strings)
         gone = place > earliest[group]
         edge = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
         breaks = np.flatnonzero(within == 0)
         first = np.union1d(np.flatnonzero(edge == 1), breaks[gone[breaks]])
         last = np.union1d(np.flatnonzero(edge == -1), breaks[1:][gone[breaks[1:] - 1]])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[place[first] >> 40]), pa.array(place[first] & ((1 << 40) - 1)), pa.array((place[last - 1] & ((1 << 40) - 1)) + LENGTH)], names=["id", "start", "end"])
+        yield from _ranges(ids[place[first] >> 40], place[first] & ((1 << 40) - 1), (place[last - 1] & ((1 << 40) - 1)) + LENGTH)
         begin = stop
 
 
+def _keep_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges without those that are the earliest place of their string."""
+    rows = _table(batches)
+    if rows.num_rows:
+        yield from rows.filter(rows.column("string").is_null()).select(["id", "start", "end"]).to_batches()
+        rows = rows.filter(rows.column("string").is_valid()).sort_by([("string", "ascending"), ("id", "ascending"), ("start", "ascending")])
+        string, ids, start = (rows.column(c).to_numpy() for c in ("string", "id", "start"))
+        head = np.concatenate([[True], string[1:] != string[:-1]])[: len(string)]
+        first = np.maximum.accumulate(np.where(head, np.arange(len(string)), 0))
+        # A repeated row of the same document names the same place again.
+        yield from rows.filter(pa.array((ids != ids[first]) | (start != start[first]))).select(["id", "start", "end"]).to_batches()
+
+
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document without its repeated passages: id, kept (binary), n_bytes, n_removed, n_spans.
 
@@ -244,11 +280,16 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     """
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     found = documents.where("id IS NOT NULL").mapInArrow(_report_anchors, "deal long, key long, id long, settled boolean")
-    repeated = found.repartition("deal").mapInArrow(_keep_repeated, "id long, key long").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    repeated = stage(found.repartition("deal").mapInArrow(_keep_repeated, "id long, key long").groupBy("id").agg(F.collect_set("key").alias("keys")), "repeated-anchors")
+    often = repeated.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > SHARD_DOCUMENTS).toArrow()
+    hot, shards = often.column("key").to_numpy().view(np.uint64), -(-often.column("count").to_numpy() // SHARD_DOCUMENTS)
+    order = np.argsort(hot)
+    sent = documents.sparkSession.sparkContext.broadcast((hot[order], shards[order].astype(np.uint64)))
     # Both joins with the documents are left joins on the same columns, so the texts are shuffled once.
     around = documents.join(repeated.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left").select("id", "text", "keys")
-    stretches = around.mapInArrow(_stretches, "key long, id long, start long, n long, part binary")
-    ranges = stretches.repartition("key").mapInArrow(_find_repeats, "id long, start long, end long")
+    stretches = around.mapInArrow(lambda batches: _stretches(batches, *sent.value), "key long, id long, start long, n long, part binary, split boolean")
+    ranges = stretches.repartition("key").mapInArrow(_find_repeats, "deal long, id long, start long, end long, string long")
+    ranges = ranges.repartition("deal").mapInArrow(_keep_later, "id long, start long, end long")
     ranges = ranges.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,11 +57,11 @@ def test_equals_dictionary_of_all_strings(spark, monkeypatch, shard):
         for t, k in zip(keys[0], keys[3].view(np.int64)):
             own[t].append(int(k))
         halves = [texts.append_column("keys", pa.array(own, pa.list_(pa.int64()))).slice(s, 1) for s in range(texts.num_rows)]
-        found = [b for h in halves for b in repeats._stretches(iter([h]))]
+        found = [b for h in halves for b in repeats._stretches(iter([h]), np.empty(0, np.uint64), np.empty(0, np.uint64))]
         one = pa.Table.from_batches(found)
         one = one.set_column(0, "key", pa.array(np.zeros(one.num_rows, np.int64)))
         ranges: dict[int, set] = {}
-        for b in repeats._find_repeats(iter(one.to_batches())):
+        for b in repeats._keep_later(repeats._find_repeats(iter(one.to_batches()))):
             for r in b.to_pylist():
                 ranges.setdefault(r["id"], set()).update(range(r["start"], r["end"]))
         assert {i: len(ranges.get(i, ())) for i in want} == {i: w[2] for i, w in want.items()}
@@ -73,6 +73,28 @@ def test_equals_dictionary_of_all_strings(spark, monkeypatch, shard):
         assert (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) == want[r["id"]], r["id"]
 
 
+def test_frequent_anchors_are_dealt_over_several_tasks(spark, monkeypatch):
+    rng = random.Random(5)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = say(300)
+    rows = made_rows()[:-1] + [(1000 + i, say(80) + passage + say(80), 0) for i in range(60)]
+    want = expected(rows)
+    monkeypatch.setattr(repeats, "SHARD_DOCUMENTS", 7)
+    largest = []
+
+    def watched(df, *by):
+        if "part" in df.columns:
+            largest.append(df.where("part IS NOT NULL").groupBy("key").count().agg({"count": "max"}).first()[0])
+        return deal(df, *by)
+
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_bytes int").repartition(40)
+    deal = type(documents).repartition
+    monkeypatch.setattr(type(documents), "repartition", watched)
+    for r in repeats.remove_repeats(documents).collect():
+        assert (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) == want[r["id"]], r["id"]
+    assert max(largest) < 30
+
+
 def test_suffix_array_and_common_prefixes():
     data = np.frombuffer(("banana" * 30 + "bandana").encode(), np.uint8)
     order = repeats.suffix_array(data, 1000)
