@@ -56,13 +56,14 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
     """Format the best `branches` paths of every reply tree.
 
-    messages: tree, node, parent, role, text, score; (tree, node) is unique.  Null roles and texts are
+    messages: tree, node, parent, role, text, score; (tree, node) is unique.  Messages with a null tree are one tree.  Null roles and texts are
     empty, a null score counts as 0.  Result, one row for each path: tree, leaf, branch (1 is the best;
     ties go to the smaller leaf), score, formatted, and loss_spans, the code-point ranges of
     the text of role `learn_from` within formatted.  A conversation is one value, so it must fit
     into a task's memory.
     """
-    messages = stage(messages.select("tree", "node", "parent", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")], F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "messages")
+    # Joins do not match nulls, but they do match structs that hold one.
+    messages = stage(messages.select(F.struct("tree").alias("tree"), "node", "parent", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")], F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "messages")
     paths = reply_paths(messages)
     scores = paths.join(messages.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(F.avg("score").alias("score"))
     chosen = top_rows(scores, ["tree"], [F.desc("score"), F.asc("leaf")], branches, "branch")
@@ -78,7 +79,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     turn = F.struct((-F.col("up")).alias("at"), F.concat("head", "body", tail).alias("turn"), "learn", "start", (F.col("start") + F.char_length("body")).alias("end"))
     whole = placed.groupBy("tree", "leaf", "branch", "score").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     spans = F.transform(F.filter("turns", lambda t: t["learn"]), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
-    return whole.select("tree", "leaf", "branch", "score", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"), spans.alias("loss_spans"))
+    return whole.select("tree.tree", "leaf", "branch", "score", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"), spans.alias("loss_spans"))
 
 
 def turns(formatted: Column) -> Column:
@@ -95,7 +96,7 @@ def learnt_text(formatted: Column, spans: Column) -> Column:
 
 def threads(conversations: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as reply trees with one branch: each row
-    replies to the row before it, by turn, then role and text."""
+    replies to the row before it, by turn, then role and text.  Rows with a null conv_id are one conversation."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = conversations.select("conv_id", "turn", "role", "text").withColumn("node", F.row_number().over(order))
     return rows.select(F.col("conv_id").alias("tree"), "node", F.when(F.col("node") > 1, F.col("node") - 1).alias("parent"), "role", "text", F.lit(None).cast("double").alias("score"))

@@ -26,6 +26,12 @@ def test_round_trip(spark):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
 
 
+def test_rows_without_a_conversation_id_are_one_conversation(spark):
+    rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (4, 1, "user", "hi")]
+    got = chat.conversation_digest(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in got} == {None: (2, 5), 4: (1, 0)}
+
+
 def tree(spark, rows):
     return spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
 
