@@ -6,9 +6,9 @@ form an index: a list of (size, position, document) for each shingle.
 
 Similar sets have similar answers, and the join uses that instead of comparing all pairs of a list:
 
-1. Equal sets are one set.
-2. Each list compares all its sets with one pivot, and linked sets become one component.  A few rounds with
-   changing pivots join the large groups of copies.
+1. Equal sets are one set, so a list holds only different ones.  A list of one set is dropped.
+2. Each list compares all its sets with one pivot, and linked sets become one component.  A second round with
+   other pivots joins most of what is left of large groups.  A list within one component is done.
 3. Only pairs of a list that still lie in different components are left.  Blocks of similar size, the positions of
    the first shared shingle and small sketches skip those that cannot reach the similarity; the others are compared
    exactly.
@@ -34,8 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = (75, 100)
 #: Entries of the broadcast table of frequent shingles: 2 MB.
 FREQUENT_SHINGLES = 1 << 17
-PIVOT_ROUNDS = 2
 TOKEN_BITS = 48
+#: Bytes of text whose shingles a task holds at once.
+SET_BYTES = 1 << 20
 #: Pairs whose ids are broadcast to find their texts, at most about 64 MB; the ids of more pairs are shuffled.
 BROADCAST_PAIRS = 1 << 20
 #: 64-bit numbers in the sketch of a set.
@@ -79,7 +80,7 @@ def _frequent_shingles(documents: DataFrame, limit: int = FREQUENT_SHINGLES) ->
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(token[n > 3].astype(np.int64)), pa.array(n[n > 3].astype(np.int64))], names=["token", "n"])
 
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SET_BYTES):
             held.append(shingle_sets(piece.column("text"))[1])
             if sum(map(len, held)) > 1 << 20:
                 yield flush()
@@ -96,17 +97,20 @@ def _least_overlap(n: np.ndarray) -> np.ndarray:
     return -(-n * part // whole)
 
 
+def _fingerprint(text: np.ndarray, token: np.ndarray, rows: int, seed: int) -> np.ndarray:
+    """A hash of each text's whole set."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=rows))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(token + np.uint64(seed << 50)), dtype=np.uint64)])
+    return (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, fingerprint and sketch of every document's set.  A bit of the sketch tells whether an odd number of
     shingles fall on it, so two sketches differ in no more bits than their sets differ in shingles."""
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SET_BYTES):
         text, token = shingle_sets(piece.column("text"))
         n = np.bincount(text, minlength=piece.num_rows)
-        ends = np.concatenate([[0], np.cumsum(n)])
-        prints = []
-        for seed in (1, 2):
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(token + np.uint64(seed << 50)), dtype=np.uint64)])
-            prints.append(pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)))
+        prints = [pa.array(_fingerprint(text, token, piece.num_rows, seed)) for seed in (1, 2)]
         sketch = np.zeros(piece.num_rows * SKETCH_WORDS, dtype=np.uint64)
         np.bitwise_xor.at(sketch, text * SKETCH_WORDS + (token >> np.uint64(6)).astype(np.int64) % SKETCH_WORDS, np.uint64(1) << (token & np.uint64(63)))
         starts = pa.array(np.arange(piece.num_rows + 1, dtype=np.int32) * SKETCH_WORDS)
@@ -115,14 +119,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _index(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """First shingles of every set: token, id, n (set size), at (position from 0)."""
+    """First shingles of every set: token, id, n (set size), at (position from 0), print (of the whole set)."""
     order = np.argsort(frequent)
     sent = documents.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = sent.value
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SET_BYTES):
             text, token = shingle_sets(piece.column("text"))
+            prints = _fingerprint(text, token, piece.num_rows, 1)
             at = np.minimum(np.searchsorted(known, token), max(len(known) - 1, 0))
             often = np.flatnonzero(known[at] == token) if len(known) else np.empty(0, int)
             rare = np.ones(len(token), dtype=bool)
@@ -135,25 +140,42 @@ def _index(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             place = np.arange(len(text)) - (np.cumsum(n) - n)[text]
             first = place <= (n - _least_overlap(n))[text]
             text = text[first]
-            yield pa.RecordBatch.from_arrays([pa.array(token[first].astype(np.int64)), piece.column("id").take(pa.array(text)), pa.array(n[text].astype(np.int32)), pa.array(place[first].astype(np.int32))], names=["token", "id", "n", "at"])
+            columns = [pa.array(token[first].astype(np.int64)), piece.column("id").take(pa.array(text)), pa.array(n[text].astype(np.int32)), pa.array(place[first].astype(np.int32)), pa.array(prints[text])]
+            yield pa.RecordBatch.from_arrays(columns, names=["token", "id", "n", "at", "print"])
 
-    return documents.mapInArrow(cut, "token long, id long, n int, at int")
+    return documents.mapInArrow(cut, "token long, id long, n int, at int, print long")
 
 
 def _shared(index: DataFrame) -> DataFrame:
-    """Index lists of at least two sets."""
+    """Index lists of at least two different sets: token, id, n, at, and the list's first set as pivot and n_pivot.
+    Of equal sets, the one with the smallest id stays."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows:
-            token = table.column("token").to_numpy()
-            ordered = np.sort(token)
-            repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-            if len(repeated):
-                at = np.minimum(np.searchsorted(repeated, token), len(repeated) - 1)
-                yield from table.filter(pa.array(repeated[at] == token)).to_batches()
-
-    return index.repartition("token").mapInArrow(keep, index.schema)
+        # Rows come sorted.  One row is held back where its list may end or go on in the next batch.
+        last = (None, None)
+        pivot = waiting = None
+        for batch in batches:
+            token, prints = batch.column("token").to_numpy(), batch.column("print").to_numpy()
+            if not len(token):
+                continue
+            new = np.concatenate([[last != (token[0], prints[0])], (token[1:] != token[:-1]) | (prints[1:] != prints[:-1])])
+            last = (token[-1], prints[-1])
+            rows = np.stack([batch.column(c).to_numpy().astype(np.int64)[new] for c in ("token", "id", "n", "at")])
+            if waiting is not None:
+                rows = np.concatenate([waiting, rows], axis=1)
+            if not rows.shape[1]:
+                continue
+            token = rows[0]
+            head = np.concatenate([[pivot is None or pivot[0] != token[0]], token[1:] != token[:-1]])
+            first = np.maximum.accumulate(np.where(head, np.arange(len(token)), -1))
+            pivots = np.where(first >= 0, rows[1:3, first], pivot[1:3, None] if pivot is not None else 0)
+            alone = head & np.concatenate([token[1:] != token[:-1], [True]])
+            waiting = rows[:, -1:] if alone[-1] else None
+            if not alone[-1] and first[-1] >= 0:
+                pivot = rows[:, first[-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(c[~alone]) for c in [*rows, *pivots]], names=["token", "id", "n", "at", "pivot", "n_pivot"])
+
+    return index.repartition("token").sortWithinPartitions("token", "print", "id").mapInArrow(keep, "token long, id long, n long, at long, pivot long, n_pivot long")
 
 
 def _close_sketches() -> Column:
@@ -168,7 +190,7 @@ def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, whole = SIMILARITY
-        for piece in pieces(batches, "text_b"):
+        for piece in pieces(batches, "text_b", SET_BYTES):
             sets = []
             for name in ("text_a", "text_b"):
                 text, token = shingle_sets(piece.column(name))
@@ -197,19 +219,22 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     sets = stage(documents.mapInArrow(_describe, "id long, n long, p1 long, p2 long, sketch array<long>"), "shingle-sets")
     groups = sets.where("n > 0").groupBy("n", "p1", "p2").agg(F.min("id").alias("first"))
     equal = stage(sets.where("n > 0").join(groups, ["n", "p1", "p2"]).select("id", "first").distinct(), "equal-sets")
-    lists = _shared(_index(documents.where("id IS NOT NULL"), _frequent_shingles(documents)))
-    # Of equal sets only the first stays in the lists.
-    lists = stage(lists.join(equal.where("id = first").select("id"), "id", "left_semi").distinct(), "shingle-lists")
+    lists = stage(_shared(_index(documents.where("id IS NOT NULL"), _frequent_shingles(documents))), "shingle-lists")
     sketches = sets.select("id", "sketch").dropDuplicates(["id"])
     tested = None
     similar_size = F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * part
     labels = lists.select("id", F.col("id").alias("component")).distinct()
-    for turn in range(PIVOT_ROUNDS + 1):
-        known = lists.join(labels, "id")
-        pivot = F.min_by(F.struct("id", "n", "component"), F.xxhash64("component", "id", F.lit(turn)) if turn else F.col("id"))
-        spread = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("pivot")).where("low < high")
-        if turn < PIVOT_ROUNDS:
-            pairs = known.join(spread, "token").where("component <> pivot.component").select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"), F.col("n").alias("n_a"), F.col("pivot.n").alias("n_b")).where(similar_size).distinct()
+    for turn in range(3):
+        if turn:
+            known = lists.select("token", "id", "n", "at").join(labels, "id")
+            pivot = F.min_by(F.struct("id", "n", "component"), F.xxhash64("component", "id", F.lit(turn)))
+            spread = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("pivot")).where("low < high")
+        if turn < 2:
+            if turn:
+                # A list within one component stays so; only the others are read again.
+                lists = stage(known.join(spread.select("token", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("n_pivot"), F.col("pivot.component").alias("pivot_component")), "token"), "shingle-lists")
+            pairs = lists.where("component <> pivot_component" if turn else "id <> pivot")
+            pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"), F.col("n").alias("n_a"), F.col("n_pivot").alias("n_b")).where(similar_size).distinct()
             for end in ("a", "b"):
                 pairs = pairs.join(sketches.toDF(end, f"sketch_{end}"), end)
             pairs = pairs.where(_close_sketches())
@@ -244,9 +269,12 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
 
 
 def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without their near duplicates: of each component, the document with the smallest id."""
-    copies = similar_groups(documents, id_column, text).where("component_id <> id").select(F.col("id").alias("_copy")).distinct()
-    return documents.join(copies, F.col(id_column) == F.col("_copy"), "left_anti")
+    """Documents without their near duplicates: of each component, the document with the smallest id.
+
+    Ids are taken to be unique: all rows of a kept id stay, and so do rows without an id.
+    """
+    copies = similar_groups(documents, id_column, text).where("component_id <> id").select(F.col("id").alias(id_column)).distinct()
+    return documents.alias("d").join(copies.alias("c"), F.col(f"d.{id_column}") == F.col(f"c.{id_column}"), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers_of(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, PIECE_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full(1 << max(16, int(n).bit_length()), base, dtype=np.uint64)
         steps[0] = 1
         known = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return known[:n]

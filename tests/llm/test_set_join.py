@@ -51,3 +51,16 @@ def test_equals_all_pairs(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, n int")
     assert set_join.keep_one_of_each(df).collect() == []
+
+
+def test_more_partitions_than_texts(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    df = spark.createDataFrame([(3, "a b", 1), (2, "A  b", 1), (1, "c", 1), (None, "a b", 1)], "doc_id long, text string, _copy int")
+    assert sorted(r["doc_id"] or 0 for r in set_join.keep_one_of_each(df).collect()) == [0, 1, 2]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_document_groups(spark, sf0001):
+    rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in set_join.document_groups(spark, sf0001).collect())
+    assert got == expected(rows)
