@@ -39,7 +39,7 @@ TOKEN_BITS = 48
 SET_BYTES = 1 << 20
 #: Pairs whose ids are broadcast to find their texts, at most about 64 MB; the ids of more pairs are shuffled.
 BROADCAST_PAIRS = 1 << 20
-#: 64-bit numbers in the sketch of a set.
+#: 64-bit numbers in the sketch of a set.  A set of more than 32 shingles for each of them also has a wide sketch.
 SKETCH_WORDS = 8
 _TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 
@@ -105,17 +105,23 @@ def _fingerprint(text: np.ndarray, token: np.ndarray, rows: int, seed: int) -> n
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and sketch of every document's set.  A bit of the sketch tells whether an odd number of
-    shingles fall on it, so two sketches differ in no more bits than their sets differ in shingles."""
+    """Size, fingerprints and sketches of every document's set.  A bit of a sketch tells whether an odd number of
+    shingles fall on it, so two sketches differ in no more bits than their sets differ in shingles.  The wide sketch of a
+    large set has at least two bits for each shingle, the short one is the same folded."""
     for piece in pieces(batches, "text", SET_BYTES):
         text, token = shingle_sets(piece.column("text"))
         n = np.bincount(text, minlength=piece.num_rows)
         prints = [pa.array(_fingerprint(text, token, piece.num_rows, seed)) for seed in (1, 2)]
-        sketch = np.zeros(piece.num_rows * SKETCH_WORDS, dtype=np.uint64)
-        np.bitwise_xor.at(sketch, text * SKETCH_WORDS + (token >> np.uint64(6)).astype(np.int64) % SKETCH_WORDS, np.uint64(1) << (token & np.uint64(63)))
-        starts = pa.array(np.arange(piece.num_rows + 1, dtype=np.int32) * SKETCH_WORDS)
-        sketches = pa.ListArray.from_arrays(starts, pa.array(sketch.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(n.astype(np.int64)), *prints, sketches], names=["id", "n", "p1", "p2", "sketch"])
+        size = np.maximum(SKETCH_WORDS, 1 << np.ceil(np.log2(np.maximum(n / 32, 1))).astype(np.int64))
+        sketches = []
+        for size in (np.full(piece.num_rows, SKETCH_WORDS), np.where(size > SKETCH_WORDS, size, 0)):
+            starts = np.concatenate([[0], np.cumsum(size)])
+            marked = size[text] > 0
+            at, bits = text[marked], token[marked]
+            sketch = np.zeros(starts[-1], dtype=np.uint64)
+            np.bitwise_xor.at(sketch, starts[at] + (bits >> np.uint64(6)).astype(np.int64) % size[at], np.uint64(1) << (bits & np.uint64(63)))
+            sketches.append(pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(sketch.view(np.int64))))
+        yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(n.astype(np.int64)), *prints, *sketches], names=["id", "n", "p1", "p2", "sketch", "wide"])
 
 
 def _index(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -185,6 +191,32 @@ def _close_sketches() -> Column:
     return differ * (whole + part) <= (F.col("n_a") + F.col("n_b")) * (whole - part)
 
 
+def _close_wide_sketches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose wide sketches, folded to the same length, allow the similarity; pairs of small sets stay."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, whole = SIMILARITY
+        for batch in batches:
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            flat, starts = [], []
+            for name in ("wide_a", "wide_b"):
+                column = batch.column(name)
+                flat.append(column.values.to_numpy().view(np.uint64))
+                starts.append(column.offsets.to_numpy())
+            near = np.ones(batch.num_rows, dtype=bool)
+            for i in np.flatnonzero((np.diff(starts[0]) > 0) & (np.diff(starts[1]) > 0)):
+                a, b = (v[s[i] : s[i + 1]] for v, s in zip(flat, starts))
+                size = min(len(a), len(b))
+                differ = np.bitwise_count(np.bitwise_xor.reduce(np.concatenate([a, b]).reshape(-1, size))).sum()
+                near[i] = differ * (whole + part) <= total[i] * (whole - part)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    wide = sets.select("id", "n", "wide").dropDuplicates(["id"])
+    for end in ("a", "b"):
+        pairs = pairs.join(wide.toDF(end, f"n_{end}", f"wide_{end}"), end)
+    return pairs.mapInArrow(keep, "a long, b long")
+
+
 def _verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Pairs (a, b) with whether their sets reach the similarity.  Only texts of these pairs are shuffled."""
 
@@ -216,7 +248,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     """
     part, whole = SIMILARITY
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sets = stage(documents.mapInArrow(_describe, "id long, n long, p1 long, p2 long, sketch array<long>"), "shingle-sets")
+    sets = stage(documents.mapInArrow(_describe, "id long, n long, p1 long, p2 long, sketch array<long>, wide array<long>"), "shingle-sets")
     groups = sets.where("n > 0").groupBy("n", "p1", "p2").agg(F.min("id").alias("first"))
     equal = stage(sets.where("n > 0").join(groups, ["n", "p1", "p2"]).select("id", "first").distinct(), "equal-sets")
     lists = stage(_shared(_index(documents.where("id IS NOT NULL"), _frequent_shingles(documents))), "shingle-lists")
@@ -243,8 +275,10 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
             # The smaller set is on the left, so the right side needs only its own block and the one below.
             block = F.floor(F.log("n") / float(np.log(whole / part)))
             left = known.join(spread.select("token"), "token", "left_semi").join(sketches, "id")
-            left = left.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"), block.alias("block"))
-            right = left.toDF("token", "b", "n_b", "at_b", "component_b", "sketch_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0)])))
+            right = left.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"), block.alias("block"))
+            # A set meets similar ones that are no smaller among fewer of its first shingles.
+            left = right.where(F.col("at_a") * (whole + part) <= F.col("n_a") * (whole - part))
+            right = right.toDF("token", "b", "n_b", "at_b", "component_b", "sketch_b", "block").withColumn("block", F.explode(F.array(*[F.col("block") + k for k in (-1, 0)])))
             # At their first shared shingle, sets can share only this one and those behind it.  Every pair meets there.
             both = F.col("n_a") + F.col("n_b")
             most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
@@ -254,7 +288,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         pairs = pairs.select("a", "b").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        found = stage(_verify(stage(pairs, "candidate-pairs"), documents), "compared-sets")
+        found = stage(_verify(stage(_close_wide_sketches(pairs, sets), "candidate-pairs"), documents), "compared-sets")
         tested = found.select("a", "b") if tested is None else tested.unionByName(found.select("a", "b"))
         linked = found.where("linked")
         if linked.isEmpty():
