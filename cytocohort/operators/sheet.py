@@ -10,16 +10,19 @@ File order is (file_name, line_no): file names carry the export time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions import clean, is_missing, is_not_whole, whole_value
+from cytocohort.operators.reshape import unpivot_counts
 from cytocohort.schema import (
     POPULATIONS,
     RESPONSE_VALUES,
     SEX_VALUES,
-    SHEET_STUDY_COLUMNS,
     SUBJECT_FIELDS,
+    sheet_columns,
 )
 
 LINE_KEY = ("file_name", "line_no")
@@ -30,13 +33,13 @@ def file_order() -> Column:
     return F.struct(F.col("file_name"), F.col("line_no"))
 
 
-def cleaned(sheet: DataFrame) -> DataFrame:
+def cleaned(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """Sheet lines with every study column cleaned (missing → NULL) and the
     whole-number columns parsed to longs (`<column>_value`, NULL when
-    missing or not whole)."""
+    missing or not whole).  populations are the count columns of the sheet."""
     cols = [F.col("file_name"), F.col("line_no")]
-    cols += [clean(c).alias(c) for c in SHEET_STUDY_COLUMNS]
-    cols += [whole_value(clean(c)).alias(f"{c}_value") for c in ("age", "time_from_treatment_start", *POPULATIONS)]
+    cols += [clean(c).alias(c) for c in sheet_columns(populations)]
+    cols += [whole_value(clean(c)).alias(f"{c}_value") for c in ("age", "time_from_treatment_start", *populations)]
     return sheet.select(*cols)
 
 
@@ -129,7 +132,9 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
     return v.select(*LINE_KEY, "sample", (F.size("reasons") == 0).alias("accepted"), "reasons", "subject")
 
 
-def tables_from_lines(lines: DataFrame, subjects: DataFrame, projects: DataFrame) -> dict[str, DataFrame]:
+def tables_from_lines(
+    lines: DataFrame, subjects: DataFrame, projects: DataFrame, populations: Sequence[str] = POPULATIONS
+) -> dict[str, DataFrame]:
     """Normalized tables from valid lines (one per sample code), their
     subjects' first-line attributes and a project list."""
     subject = subjects.select(
@@ -147,12 +152,8 @@ def tables_from_lines(lines: DataFrame, subjects: DataFrame, projects: DataFrame
         "sample_type",
         F.col("time_from_treatment_start_value").alias("time_from_treatment_start"),
     )
-    counts = lines.select(
-        F.col("sample").alias("sample_id"),
-        F.inline(
-            F.array(*[F.struct(F.lit(p).alias("population"), F.col(f"{p}_value").alias("count")) for p in POPULATIONS])
-        ),
-    )
+    wide = lines.select(F.col("sample").alias("sample_id"), *[F.col(f"{p}_value").alias(p) for p in populations])
+    counts = unpivot_counts(wide, ["sample_id"], populations)
     return {"project": projects, "subject": subject, "sample": sample, "cell_count": counts}
 
 

@@ -217,95 +217,3 @@ def treatment_arm_comparison(
         "p_value_fdr_bh",
         "significant",
     )
-
-
-# Reference SQL (DuckDB) stating what the queries above return, over views
-# named after the stored tables.
-
-COHORT_ROWS_CTE = """
-WITH counted AS (
-    SELECT *, CAST(SUM(count) OVER (PARTITION BY sample_id) AS BIGINT) AS total_count FROM cell_count
-), cohort AS (
-    SELECT project_id AS project, subject_id AS subject, sample_id AS sample, time_from_treatment_start, population,
-           count, total_count, IF(total_count = 0, NULL, 100.0::DOUBLE * count / total_count) AS percentage, response
-    FROM counted
-    JOIN (FROM study_sample WHERE sample_type = 'PBMC') USING (sample_id)
-    JOIN (FROM study_subject WHERE response IS NOT NULL AND (condition, treatment) = ('melanoma', 'zelvatinib')) USING (subject_id)
-)
-"""
-
-COHORT_FREQUENCIES_SQL = COHORT_ROWS_CTE + "SELECT * FROM cohort"
-
-COHORT_EXPLORER_SQL = COHORT_ROWS_CTE + """
-SELECT project, subject, sample, population, count, percentage, response FROM cohort
-"""
-
-BOXES_CTE = """
-, quart AS (
-    SELECT population, response, COUNT(percentage) AS n,
-           QUANTILE_CONT(percentage, 0.25) AS q1, QUANTILE_CONT(percentage, 0.5) AS median,
-           QUANTILE_CONT(percentage, 0.75) AS q3
-    FROM cohort WHERE percentage IS NOT NULL GROUP BY population, response
-), boxes AS (
-    SELECT q.population, q.response, q.n, q.q1, q.median, q.q3,
-           LEAST(q.q1, MIN(c.percentage) FILTER (WHERE c.percentage >= q.q1 - 1.5 * (q.q3 - q.q1))) AS whisker_low,
-           GREATEST(q.q3, MAX(c.percentage) FILTER (WHERE c.percentage <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_high
-    FROM quart q JOIN cohort c ON c.population = q.population AND c.response = q.response
-    WHERE c.percentage IS NOT NULL
-    GROUP BY q.population, q.response, q.n, q.q1, q.median, q.q3
-)
-"""
-
-RESPONSE_BOX_STATS_SQL = COHORT_ROWS_CTE + BOXES_CTE + """
-SELECT b.population, b.response, b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high,
-       CAST(COUNT(*) FILTER (WHERE c.percentage < b.whisker_low OR c.percentage > b.whisker_high) AS BIGINT) AS n_outliers
-FROM boxes b JOIN cohort c ON c.population = b.population AND c.response = b.response
-GROUP BY b.population, b.response, b.n, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high
-"""
-
-RESPONSE_BOX_OUTLIERS_SQL = COHORT_ROWS_CTE + BOXES_CTE + """
-SELECT c.population, c.response, c.sample, c.percentage, b.whisker_low, b.whisker_high
-FROM cohort c JOIN boxes b ON c.population = b.population AND c.response = b.response
-WHERE c.percentage < b.whisker_low OR c.percentage > b.whisker_high
-"""
-
-POPULATION_MEDIANS_BY_TIME_SQL = COHORT_ROWS_CTE + """
-SELECT population, response, time_from_treatment_start, COUNT(*) AS n, COUNT(percentage) AS n_values,
-       MEDIAN(percentage) AS median
-FROM cohort GROUP BY ALL
-"""
-
-# Hazen quartiles written out: 0-based position n·p − 0.5 clamped to
-# [0, n − 1], linear between the two neighbouring order statistics.
-COHORT_BOX_POINTS_SQL = COHORT_ROWS_CTE + """
-, ranked AS (
-    SELECT population, response, percentage,
-           ROW_NUMBER() OVER (PARTITION BY population, response ORDER BY percentage) - 1 AS i,
-           COUNT(*) OVER (PARTITION BY population, response) AS n
-    FROM cohort WHERE percentage IS NOT NULL
-), positions AS (
-    SELECT DISTINCT population, response, n, p,
-           LEAST(GREATEST(n * p - 0.5, 0), n - 1) AS pos
-    FROM ranked, (VALUES (0.25), (0.5), (0.75)) AS probs(p)
-), quant AS (
-    SELECT q.population, q.response, q.p,
-           MAX(CASE WHEN r.i = FLOOR(q.pos) THEN r.percentage END)
-           + (q.pos - FLOOR(q.pos)) * (MAX(CASE WHEN r.i = CEIL(q.pos) THEN r.percentage END)
-                                       - MAX(CASE WHEN r.i = FLOOR(q.pos) THEN r.percentage END)) AS v
-    FROM positions q JOIN ranked r ON r.population = q.population AND r.response = q.response
-    GROUP BY q.population, q.response, q.p, q.pos
-), boxes AS (
-    SELECT population, response,
-           MAX(CASE WHEN p = 0.25 THEN v END) AS q1, MAX(CASE WHEN p = 0.5 THEN v END) AS median,
-           MAX(CASE WHEN p = 0.75 THEN v END) AS q3
-    FROM quant GROUP BY population, response
-), whiskers AS (
-    SELECT b.population, b.response, b.q1, b.median, b.q3,
-           LEAST(b.q1, MIN(r.percentage) FILTER (WHERE r.percentage >= b.q1 - 1.5 * (b.q3 - b.q1))) AS whisker_low,
-           GREATEST(b.q3, MAX(r.percentage) FILTER (WHERE r.percentage <= b.q3 + 1.5 * (b.q3 - b.q1))) AS whisker_high
-    FROM boxes b JOIN ranked r ON r.population = b.population AND r.response = b.response
-    GROUP BY b.population, b.response, b.q1, b.median, b.q3
-)
-SELECT c.population, c.response, c.sample, c.percentage, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high
-FROM cohort c LEFT JOIN whiskers w ON w.population = c.population AND w.response = c.response
-"""

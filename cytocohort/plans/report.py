@@ -9,6 +9,8 @@ several outputs, so they are persisted for the run and released after.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,11 @@ from cytocohort.sources.results import (
 )
 from cytocohort.sources.stage import stage
 from cytocohort.sources.store import read_store
-from cytocohort.operators.study import cohort_shares
+from cytocohort.operators.sheet import cleaned
+from cytocohort.operators.study import all_shares, cohort_shares, long_rows
+from cytocohort.plans.load import load_lines
+from cytocohort.schema import POPULATIONS
+from cytocohort.sources.sheets import first_existing, read_wide_csv
 
 # Each written result is named after its query.
 FREQUENCIES_OUT = "population_frequencies"
@@ -172,19 +178,51 @@ def study_report(spark: SparkSession, root: str, out_root: str | None = None) ->
     return headline(significance, summary)
 
 
+def load_csv(
+    spark: SparkSession, csv_paths: Sequence[str], store_root: str, populations: Sequence[str] = POPULATIONS, line_breaks: bool = True
+) -> None:
+    """Load the first existing wide CSV sheet into a new version of the store, all or nothing."""
+    lines = read_wide_csv(spark, [first_existing(spark, csv_paths)], populations, line_breaks)
+    load_lines(spark, stage(cleaned(lines, populations), "sheet-lines"), store_root, populations)
+
+
 def run_pipeline(spark: SparkSession, csv_paths: list[str], store_root: str, out_root: str) -> DataFrame:
     """The whole batch application: read the first existing wide CSV sheet,
     load it into a new store version (all or nothing), then write every
     analysis result; returns the headline row."""
-    from cytocohort.operators.sheet import cleaned
-    from cytocohort.plans.load import load_lines
-    from cytocohort.sources.sheets import first_existing, read_wide_csv
-
-    lines = read_wide_csv(spark, [first_existing(spark, csv_paths)])
-    load_lines(spark, stage(cleaned(lines), "csv-lines"), store_root)
+    load_csv(spark, csv_paths, store_root)
     return study_report(spark, store_root, out_root)
 
 
+def results_from_csv(
+    spark: SparkSession,
+    csv_paths: Sequence[str],
+    populations: Sequence[str],
+    store_root: str | None = None,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Take a study's wide CSV export through the load to its results: one row per population.
+
+    The export has a count column for each of the given populations and no line breaks inside cells.  It is loaded all or
+    nothing; every result is computed from the stored tables and written as in study_report.  The returned
+    table adds to the responder comparison how many samples were loaded, the mean share over
+    all of them, and the mean baseline count of male responders in the cohort.
+    """
+    store_root = store_root or work_path(spark, "csv_store", uuid.uuid4().hex)
+    load_csv(spark, csv_paths, store_root, populations, line_breaks=False)
+    version = run_study_report(spark, store_root, out_root or _results_of(spark, store_root))
+    significance = read_result_csv(spark, f"{version}/{SIGNIFICANCE_OUT}", SIGNIFICANCE_SCHEMA)
+    tables = read_store(spark, store_root)
+    shares = all_shares(tables).groupBy("population").agg(F.count("*").alias("n_samples"), F.avg("percentage").alias("mean_pct"))
+    men = long_rows(tables, DEFAULT_COHORT.with_(responses=("yes",), sex="M", time=BASELINE_COHORT.time))
+    men = men.groupBy("population").agg(F.avg("count").alias("male_responder_baseline_mean"))
+    results = shares.join(men, "population", "left").join(significance, "population", "left")
+    return results.select(
+        "population", "n_samples", "mean_pct", "male_responder_baseline_mean",
+        *[F.coalesce(c, F.lit(0)).alias(c) if c.startswith("n_") else F.col(c) for c in SIGNIFICANCE_COLUMNS[1:]],
+    )
+
+
 def saved_results_view(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Read back the newest written significance table and baseline summary
     for display; outputs absent from a given out_root are empty results.

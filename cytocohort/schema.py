@@ -5,6 +5,8 @@ Every table is read with one of these schemas; nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # The five measured cell populations, in panel order.  They are the count
@@ -87,21 +89,27 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     COUNT_TABLE: COUNT_SCHEMA,
 }
 
-# Study columns of a wide sheet line, in sheet order.
 SUBJECT_FIELDS: tuple[str, ...] = ("project", "condition", "age", "sex", "treatment", "response")
-SHEET_STUDY_COLUMNS: tuple[str, ...] = (
-    "project",
-    "subject",
-    "condition",
-    "age",
-    "sex",
-    "treatment",
-    "response",
-    "sample",
-    "sample_type",
-    "time_from_treatment_start",
-    *POPULATIONS,
-)
+
+
+def sheet_columns(populations: Sequence[str]) -> tuple[str, ...]:
+    """Study columns of a wide sheet line, in sheet order, for a panel of populations."""
+    return (
+        "project",
+        "subject",
+        "condition",
+        "age",
+        "sex",
+        "treatment",
+        "response",
+        "sample",
+        "sample_type",
+        "time_from_treatment_start",
+        *populations,
+    )
+
+
+SHEET_STUDY_COLUMNS = sheet_columns(POPULATIONS)
 # Sheet columns that must hold whole numbers.
 WHOLE_NUMBER_COLUMNS: tuple[str, ...] = ("age", "time_from_treatment_start", *POPULATIONS)
 # Sheet columns a load requires to be present (response may be missing).

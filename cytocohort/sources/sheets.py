@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytocohort.operators.validate import require_columns
-from cytocohort.schema import SHEET_STUDY_COLUMNS
+from cytocohort.schema import POPULATIONS, sheet_columns
 from cytocohort.sources import fs
+from cytocohort.sources.stage import stage
 
 
 def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
@@ -26,35 +27,43 @@ def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     raise FileNotFoundError(f"no input sheet found; tried {list(candidates)}")
 
 
-def read_wide_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_wide_csv(
+    spark: SparkSession, paths: Sequence[str], populations: Sequence[str] = POPULATIONS, line_breaks: bool = True
+) -> DataFrame:
     """Sheet lines from CSV files (a folder or glob also works).
 
     Cells are strings bound by header name, extra columns are kept out,
     missing required columns raise with their sorted names.  line_no counts
-    data lines from 1 within each file, in file order: the scan records each
-    row's file and split offset, and row ids grow within a split.  Files read
+    data lines from 1 within each file, in file order.  Files read
     together must order their columns alike; otherwise the read fails.
+
+    A cell may hold line breaks only if line_breaks is set, and then one task reads a whole
+    file.  Without it, a large file is read in many tasks.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .csv(list(paths))
     )
-    require_columns(raw, SHEET_STUDY_COLUMNS)
+    columns = sheet_columns(populations)
+    require_columns(raw, columns)
     notes = F.col("notes") if "notes" in raw.columns else F.lit(None).cast("string")
     tagged = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        *[F.col(c) for c in SHEET_STUDY_COLUMNS],
+        *[F.col(c) for c in columns],
         notes.alias("notes"),
     )
-    # One file is one delivery (hundreds to thousands of lines), so numbering
-    # its lines in one window partition per file is bounded.
-    order = Window.partitionBy("_path").orderBy("_block", "_row")
-    numbered = tagged.withColumn("line_no", F.row_number().over(order).cast("long"))
-    return numbered.select("file_name", "line_no", *SHEET_STUDY_COLUMNS, "notes")
+    # Row ids grow by one within a part of a file, so a line's number is its place in its part
+    # plus the lines of all earlier parts.  Only one row per part is ever sorted.
+    tagged = stage(tagged, "csv-lines")
+    parts = tagged.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    numbered = tagged.join(parts, ["_path", "_block"]).withColumn("line_no", F.col("_before") + F.col("_row") - F.col("_first") + 1)
+    return numbered.select("file_name", "line_no", *columns, "notes")

@@ -87,16 +87,22 @@ _SORT_KEYS = {
 }
 
 
-def write_store(
-    spark: SparkSession, tables: StudyTables, root: str, extra: dict[str, DataFrame] | None = None
-) -> str:
-    """Write the four tables (and any extra tables of the same version) as a
-    new committed version; returns its path."""
+def write_tables(spark: SparkSession, tables: StudyTables, root: str, extra: dict[str, DataFrame] | None = None) -> str:
+    """Write the four tables (and any extra tables) as a new version that readers do not see yet; returns its path."""
     version = f"{root.rstrip('/')}/{fs.new_version_name()}"
     for name, df in tables.as_dict().items():
         cols = [f.name for f in STORE_SCHEMAS[name].fields]
         df.select(*cols).sortWithinPartitions(*_SORT_KEYS[name]).write.parquet(f"{version}/{name}.parquet")
     for name, df in (extra or {}).items():
         df.write.parquet(f"{version}/{name}.parquet")
+    return version
+
+
+def write_store(
+    spark: SparkSession, tables: StudyTables, root: str, extra: dict[str, DataFrame] | None = None
+) -> str:
+    """Write the four tables (and any extra tables of the same version) as a
+    new committed version; returns its path."""
+    version = write_tables(spark, tables, root, extra)
     fs.commit(spark, version)
     return version
