@@ -65,3 +65,24 @@ def erfc(x: Column | str) -> Column:
 def two_sided_normal_p(z: Column | str) -> Column:
     """Two-sided p-value of a standard normal statistic, min(1, erfc(z/√2))."""
     return F.least(F.lit(1.0), erfc(_col(z) / F.lit(math.sqrt(2.0))))
+
+
+def chi_square_tail(x: Column | str, df: Column) -> Column:
+    """P(X > x) of a chi-square variable with a whole number of degrees of freedom, at least 1.
+
+    With h = x/2 it is a finite sum of terms e^-h h^a / Γ(a + 1), for odd df with erfc(√h) added.  Each term follows from
+    the last one by its logarithm, so none overflows.
+    """
+    h = F.greatest(_col(x).cast("double") / 2, F.lit(1e-300))
+    odd = df % 2
+    first = -h + odd * (F.log(h) / 2 - F.lit(math.log(math.sqrt(math.pi) / 2)))
+    total = F.aggregate(
+        F.slice(F.sequence(F.lit(0).cast("long"), F.floor(df / 2)), F.lit(1), F.floor(df / 2).cast("int")),
+        F.struct(first.alias("term"), F.lit(0.0).alias("total")),
+        lambda acc, k: F.struct(
+            (acc["term"] + F.log(h) - F.log(k + 1 + odd / 2)).alias("term"),
+            (acc["total"] + F.exp(acc["term"])).alias("total"),
+        ),
+        lambda acc: acc["total"],
+    )
+    return F.when(_col(x).isNotNull() & (df > 0), F.least(F.lit(1.0), total + F.when(odd == 1, erfc(F.sqrt(h))).otherwise(0.0)))

@@ -3,6 +3,9 @@ resampling tests, location shift and a response classifier."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 from cytocohort.cohort import DEFAULT_COHORT, Cohort
 from cytocohort.operators.fdr import fdr_bh
 from cytocohort.operators.keys import join_on
+from cytocohort.operators.logistic import logistic_fits
 from cytocohort.operators.rank_tests import mann_whitney
 from cytocohort.operators.ranks import medians
 from cytocohort.operators.study import cohort_shares
 from cytocohort.plans.cohort import cohort_frequency_rows
 from cytocohort.schema import POPULATIONS
+from cytocohort.sources.stage import stage
 from cytocohort.sources.store import read_store
 
 
@@ -181,6 +186,24 @@ def response_scoring(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("subject_id", vector_to_array("probability")[1].alias("score"))
 
 
+def response_odds_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Per population, the odds ratio of response for each percentage point of the baseline share, adjusted for age and sex.
+
+    The interval has 95% coverage; ratio, interval and p are NULL where the model has no unique finite maximum.
+    """
+    subjects = read_store(spark, root).subject.select("subject_id", F.col("age").cast("double").alias("age"), (F.col("sex") == "M").cast("double").alias("male"))
+    wide = baseline_features(spark, root).join(subjects, "subject_id").withColumn("yes", (F.col("response") == "yes").cast("double"))
+    rows = stage(wide.unpivot(["subject_id", "yes", "age", "male"], list(POPULATIONS), "population", "percentage"), "odds-ratio-rows")
+    estimates = []
+    for population, fit in logistic_fits(rows, "population", "yes", ["percentage", "age", "male"]).items():
+        if fit is not None:
+            b, se = float(fit[0][0]), float(fit[1][0])
+            estimates.append((population, *(float(np.exp(b + z * se)) for z in (0, -1.959964, 1.959964)), math.erfc(abs(b / se) / math.sqrt(2))))
+    ratios = spark.createDataFrame(estimates, "population string, odds_ratio double, ci_low double, ci_high double, p_value double")
+    sizes = rows.groupBy("population").agg(F.count("*").alias("n_subjects"), F.sum("yes").cast("long").alias("n_responders"))
+    return sizes.join(ratios, "population", "left")
+
+
 # --- further views of the study ---------------------------------------------------------
 
 
