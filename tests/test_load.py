@@ -238,3 +238,25 @@ def test_pipeline_from_csv_to_report(spark, scratch):
     assert headline["significant_populations"] == "None"
     assert headline["b_cell_mean"] == "202.50"
     assert read_store(spark, store).cell_count.count() == 8 * len(cols[-5:])
+
+
+def test_one_large_csv_is_numbered_across_tasks(spark, scratch):
+    """Made-up lines of very different length, read in parts of about four kilobytes."""
+    from cytocohort.sources.sheets import read_wide_csv
+
+    panel = ["b_cell", "nkt_cell"]
+    columns = ["sample", "sex", "age", "project", "subject", "condition", "treatment", "response", "sample_type", "time_from_treatment_start", *panel]
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write(",".join(columns) + "\n")
+        for i in range(1, 3001):
+            out.write(f"s{i},M,5,p,{'u' * (i % 97)},c,t,,WB,0,1,{i}\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "40"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = read_wide_csv(spark, [path], panel, line_breaks=False).select("line_no", "sample", "nkt_cell").collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted((r["line_no"], r["sample"], r["nkt_cell"]) for r in rows) == [(i, f"s{i}", str(i)) for i in range(1, 3001)]
