@@ -78,6 +78,11 @@ def latest_committed(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def committed(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all version folders below root that carry a commit marker, oldest first."""
+    return [f"{root}/{name}" for name in list_names(spark, root) if name.startswith("v") and exists(spark, f"{root}/{name}/{COMMIT_MARKER}")]
+
+
 def commit(spark: SparkSession, version_path: str) -> None:
     """Mark a version folder complete; readers see it only after this."""
     create_text(spark, f"{version_path}/{COMMIT_MARKER}")
