@@ -132,6 +132,15 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
     return v.select(*LINE_KEY, "sample", (F.size("reasons") == 0).alias("accepted"), "reasons", "subject")
 
 
+def merge_rejections(lines: DataFrame) -> DataFrame:
+    """Distinct lines that a merge into an empty store leaves out, with sorted reasons: those that break a line rule, and all
+    lines of a subject whose first line breaks a subject rule."""
+    rejected = subject_first_lines(lines).where(~subject_rule_ok()).select("subject", F.array(F.lit("subject_rejected")).alias("_subject"))
+    each = lines.withColumn("_line", line_reasons(lines)).dropDuplicates(list(LINE_KEY)).join(rejected, "subject", "left")
+    reasons = F.concat("_line", F.coalesce("_subject", F.array().cast("array<string>")))
+    return each.select(*LINE_KEY, "sample", reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
 def tables_from_lines(
     lines: DataFrame, subjects: DataFrame, projects: DataFrame, populations: Sequence[str] = POPULATIONS
 ) -> dict[str, DataFrame]:
