@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.operators.keys import join_on
+from cytocohort.operators.keys import join_groups, join_on
 from cytocohort.operators.ranks import quantiles, ranked_values
+from cytocohort.sources.stage import stage
 
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
@@ -31,7 +32,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, method: str = "lin
 def box_stats_ranked(ranked: DataFrame, keys: Sequence[str], value: str, method: str = "linear") -> DataFrame:
     """Box statistics from a one-weight rank histogram (count `c`, `below_c`)."""
     keys = list(keys)
-    quart = quantiles(ranked, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, method=method)
+    quart = stage(quantiles(ranked, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, method=method), "quartiles")
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         *keys, "q1", "q3", (F.col("q1") - iqr * 1.5).alias("_lf"), (F.col("q3") + iqr * 1.5).alias("_hf")
@@ -40,7 +41,7 @@ def box_stats_ranked(ranked: DataFrame, keys: Sequence[str], value: str, method:
     # No value lies between a fence and its whisker, so a value is beyond the
     # whisker exactly when it is beyond the fence: one pass gives both.
     beyond = (v < F.col("_lf")) | (v > F.col("_hf"))
-    within = join_on(ranked, fences, keys).groupBy(*keys).agg(
+    within = join_groups(ranked, fences, keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("_wl"),
         F.max(F.when(v <= F.col("_hf"), v)).alias("_wh"),
         F.sum(F.when(beyond, F.col("c")).otherwise(0)).cast("long").alias("n_outliers"),
@@ -67,7 +68,7 @@ def box_outliers(
     stats = stats if stats is not None else box_stats(df, keys, value, method)
     v = F.col(value)
     return (
-        join_on(df, stats.select(*keys, "whisker_low", "whisker_high"), keys)
+        join_groups(df, stats.select(*keys, "whisker_low", "whisker_high"), keys)
         .where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
     )
 
@@ -77,4 +78,4 @@ def box_points(df: DataFrame, keys: Sequence[str], value: str, method: str = "ha
     value are kept (their box is computed from the non-NULL values)."""
     keys = list(keys)
     stats = box_stats(df, keys, value, method)
-    return join_on(df, stats, keys, "left")
+    return join_groups(df, stats, keys, "left")

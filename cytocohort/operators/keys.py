@@ -10,9 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytocohort.sources.stage import stage
+
+#: Largest table of groups that is sent to all tasks, in rows of a few numbers: about 16 MB.
+SENT_GROUPS = 1 << 17
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", size: Column | None = None) -> DataFrame:
+    """Join rows with a table of one row per group, without moving the rows if the table is small.
+
+    A few groups may hold all rows, so a shuffle on the keys would end in a few tasks.  The groups are computed and
+    counted first (`size` is what a row counts, by default 1).  Only a table of many groups is joined by a shuffle.
+    """
+    groups = stage(groups, "groups")
+    rows_sent = groups.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return join_on(rows, F.broadcast(groups) if rows_sent <= SENT_GROUPS else groups, keys, how)
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys with NULL equal to NULL; the key columns appear once."""

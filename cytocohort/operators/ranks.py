@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytocohort.operators.keys import join_on
+from cytocohort.operators.keys import join_groups, join_on
 from cytocohort.sources.stage import stage
 
 # Distinct values per bucket that one running-sum task handles comfortably,
@@ -101,8 +101,8 @@ def rank_histogram(
         lambda j: F.element_at(F.col("_grid"), F.floor(j * max_buckets / n_buckets).cast("int")),
     )
     cuts = F.when(n_buckets > 1, F.array_distinct(picks)).otherwise(F.array().cast("array<double>"))
-    bounds = stage(span.select(*keys, cuts.cast("array<double>").alias("_cuts")), "bucket-bounds")
-    bucketed = join_on(hist, bounds, keys).withColumn(
+    bounds = span.select(*keys, cuts.cast("array<double>").alias("_cuts"))
+    bucketed = join_groups(hist, bounds, keys, size=F.size("_cuts") + 1).withColumn(
         "_bucket", _bucket_of(F.col(value).cast("double"), F.col("_cuts")).cast("long")
     ).drop("_cuts")
 
@@ -170,7 +170,7 @@ def quantiles(
         cols += [F.floor(pos).cast("long").alias(f"_lo_{name}"), F.ceil(pos).cast("long").alias(f"_hi_{name}")]
         cols.append((pos - F.floor(pos)).alias(f"_fr_{name}"))
     positions = sizes.select(*keys, n_name, *cols)
-    hits = join_on(rows, positions, keys)
+    hits = join_groups(rows, positions, keys)
     first, last = F.col(below), F.col(below) + F.col(count)
 
     def at(j: str) -> Column:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cytocohort.cohort import Cohort
+from cytocohort.operators import keys
 from cytocohort.plans import baseline, cohort, frequencies, stats
 from cytocohort.sources.store import StudyTables, write_store
 from tests.compare import assert_same_rows
@@ -112,3 +114,17 @@ def test_baseline(spark, study):
     assert_same_rows(baseline.baseline_subjects_by_sex(spark, study).collect(), [("M", 1), ("F", 2)])
     assert_same_rows(baseline.baseline_responder_b_cell_mean(spark, study).collect(), [(10.0,)])
     assert baseline.baseline_responder_b_cell_mean(spark, study, Cohort(condition="healthy", responses=None)).collect()[0][0] is None
+
+
+def test_few_groups_never_shuffle_their_rows(spark, capsys):
+    """Rows meet their group's statistics by a broadcast even where the planner would not choose one; many groups by a shuffle."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(50).selectExpr("IF(id < 40, 'x', NULL) AS k", "id")
+    groups = rows.groupBy("k").agg(F.count("*").alias("n"))
+    for size, join in ((None, "BroadcastHashJoin"), (F.lit(keys.SENT_GROUPS), "SortMergeJoin")):
+        joined = keys.join_groups(rows, groups, ["k"], size=size)
+        joined.explain()
+        assert join in capsys.readouterr().out
+        assert sorted(r["n"] for r in joined.collect()) == [10] * 10 + [40] * 40
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
