@@ -1,34 +1,37 @@
 """Distributed resampling: permutation tests and bootstrap intervals.
 
 Both draw B random relabelings (or resamples) of every group without
-gathering a group into one task.  The ranked values of a group are cut into
-chunks of consecutive ranks (about `chunk_rows` values each), and sampling
-happens in two levels:
+gathering a group into one task.
+
+A permutation test cuts the ranked values of a group into chunks of
+consecutive ranks, and sampling happens in two levels:
 
 1. Per group, one small table of chunk sizes: for every replicate b, how
-   many of the drawn items fall in each chunk.  For a permutation this is a
-   multivariate hypergeometric split of the n1 relabeled items; for a
-   bootstrap a multinomial split of the n resampled items.  Both are drawn as
-   a sequence of conditional hypergeometric / binomial draws, one vectorised
-   numpy call per chunk over all B replicates.
+   many of the n1 relabeled items fall in each chunk, a multivariate
+   hypergeometric split drawn as a sequence of conditional draws, one
+   vectorised numpy call per chunk over all B replicates.
 2. Per chunk (one pandas task each, via `cogroup().applyInPandas`), the same
    split over the chunk's distinct values, giving the chunk's part of every
-   replicate: a partial rank sum, or the value at a requested order position.
+   replicate's rank sum.
+
+A bootstrap replicate is needed only for its median.  The places of its two
+middle values are drawn from their own distribution, so a replicate costs two
+numbers whatever the size of the group, and only those values are looked up.
 
-Partial results are combined with plain Spark aggregations.  Work is
-O(B · n) in total and spread over all chunks; a hot value is one row with a
-large count, so it costs no more than any other value.  Seeds are derived from
-(seed, group, chunk), so results are reproducible and independent of
+Partial results are combined with plain Spark aggregations.  A hot value is one
+row with a large count, so it costs no more than any other value.  Seeds are
+derived from (seed, group, chunk), so results are reproducible and independent of
 partitioning.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,29 +69,6 @@ def hypergeometric_split(rng: np.random.Generator, sizes: np.ndarray, draws: np.
     return out
 
 
-def multinomial_split(rng: np.random.Generator, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """For each replicate, split its draws with replacement over bins in
-    proportion to their sizes.  Returns (bins, B)."""
-    out = np.zeros((len(sizes), len(draws)), dtype=np.int64)
-    remaining_weight = float(sizes.sum())
-    remaining = draws.astype(np.int64).copy()
-    for i, size in enumerate(sizes):
-        if remaining_weight <= 0:
-            break
-        p = min(1.0, float(size) / remaining_weight)
-        got = rng.binomial(remaining, p) if p < 1.0 else remaining.copy()
-        out[i] = got
-        remaining -= got
-        remaining_weight -= float(size)
-    return out
-
-
-def _chunked(ranked: DataFrame, keys: Sequence[str], count: str, below: str, chunk_rows: int) -> DataFrame:
-    return ranked.where(F.col(count) > 0).withColumn(
-        "_chunk", F.floor(F.col(below) / F.lit(chunk_rows)).cast("long")
-    )
-
-
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
@@ -192,83 +172,44 @@ def permutation_rank_test(
 # --- bootstrap interval of a difference of medians ------------------------------------
 
 
+def median_places(rng: np.random.Generator, n: int, b: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (from 0) among n sorted values of the two middle values of B resamples of size n with replacement.
+
+    A draw is the value at place floor(n · u) with u uniform in [0, 1), so a resample's sorted values sit at the
+    places of its sorted u.  The k-th smallest of n such u is Beta(k, n + 1 - k), and the one after it is the smallest of
+    the n - k left above it.
+    """
+    k = (n + 1) // 2
+    low = rng.beta(k, n + 1 - k, b)
+    high = low if n % 2 else low + (1 - low) * rng.beta(1, n - k, b)
+    return tuple(np.minimum((u * n).astype(np.int64), n - 1) for u in (low, high))
+
+
 def bootstrap_medians(
     df: DataFrame, keys: Sequence[str], value: str, b: int, seed: int, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Median of each of B bootstrap resamples (size n, with replacement) of
     the non-NULL values of every group: keys, _b, median."""
     keys = list(keys)
-    rows = df.where(F.col(value).isNotNull())
-    ranked = ranked_values(rows, keys, value)
-    chunks = _chunked(ranked, keys, "c", "below_c", chunk_rows)
-    sizes = chunks.groupBy(*keys, "_chunk").agg(F.sum("c").alias("_size"))
-    key_fields = _key_schema(sizes, keys)
-    target_schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("_chunk", T.LongType()),
-            T.StructField("_b", T.ArrayType(T.LongType())),
-            T.StructField("_draws", T.ArrayType(T.LongType())),
-            T.StructField("_offset", T.ArrayType(T.LongType())),
-            T.StructField("_which", T.ArrayType(T.LongType())),
-        ]
-    )
-
-    def targets(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk").reset_index(drop=True)
-        group = tuple(pdf.iloc[0][k] for k in keys)
-        rng = _rng(seed, "boot", *group)
-        sizes_ = pdf["_size"].to_numpy()
-        n = int(sizes_.sum())
-        k = multinomial_split(rng, sizes_, np.full(b, n))  # (chunks, B)
-        start = np.cumsum(k, axis=0) - k
-        rows_ = {c: ([], [], [], []) for c in range(len(pdf))}
-        for which, pos in enumerate(((n - 1) // 2, n // 2)):
-            inside = (start <= pos) & (pos < start + k)  # one chunk per replicate
-            chunk_idx = inside.argmax(axis=0)
-            for rep in range(b):
-                c = int(chunk_idx[rep])
-                bucket = rows_[c]
-                bucket[0].append(rep)
-                bucket[1].append(int(k[c, rep]))
-                bucket[2].append(int(pos - start[c, rep]))
-                bucket[3].append(which)
-        out = pdf[keys + ["_chunk"]].copy()
-        out["_b"] = [rows_[i][0] for i in range(len(pdf))]
-        out["_draws"] = [rows_[i][1] for i in range(len(pdf))]
-        out["_offset"] = [rows_[i][2] for i in range(len(pdf))]
-        out["_which"] = [rows_[i][3] for i in range(len(pdf))]
-        return out
-
-    wanted = sizes.groupBy(*keys).applyInPandas(targets, target_schema).where(F.size("_b") > 0)
-    pick_schema = T.StructType(
-        [*key_fields, T.StructField("_b", T.LongType()), T.StructField("_which", T.LongType()), T.StructField("_v", T.DoubleType())]
-    )
-
-    def pick(values: pd.DataFrame, want: pd.DataFrame) -> pd.DataFrame:
-        if values.empty or want.empty:
-            return pd.DataFrame({**{k: [] for k in keys}, "_b": [], "_which": [], "_v": []})
-        values = values.sort_values(value)
-        row = want.iloc[0]
-        group = tuple(row[k] for k in keys)
-        rng = _rng(seed, "pick", int(row["_chunk"]), *group)
-        draws = np.asarray(row["_draws"], dtype=np.int64)
-        offset = np.asarray(row["_offset"], dtype=np.int64)
-        alloc = multinomial_split(rng, values["c"].to_numpy(), draws)  # (values, R)
-        cum = np.cumsum(alloc, axis=0)
-        idx = (cum <= offset[None, :]).sum(axis=0)
-        v = values[value].to_numpy()[idx]
-        out = pd.DataFrame({"_b": np.asarray(row["_b"], dtype=np.int64), "_which": np.asarray(row["_which"], dtype=np.int64), "_v": v.astype(float)})
-        for k in keys:
-            out[k] = row[k]
-        return out[keys + ["_b", "_which", "_v"]]
-
-    picks = (
-        chunks.select(*keys, "_chunk", value, "c")
-        .groupBy(*keys, "_chunk")
-        .cogroup(wanted.groupBy(*keys, "_chunk"))
-        .applyInPandas(pick, pick_schema)
-    )
+    ranked = ranked_values(df.where(F.col(value).isNotNull()), keys, value)
+    sizes = ranked.groupBy(*keys).agg(F.sum("c").cast("long").alias("_n"))
+    place_schema = T.StructType([*_key_schema(sizes, keys), *[T.StructField(c, T.LongType()) for c in ("_b", "_which", "_place")]])
+
+    def draw(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in groups:
+            for i, row in enumerate(batch.to_pylist()):
+                rng = _rng(seed, "boot", *[row[k] for k in keys])
+                for which, places in enumerate(median_places(rng, row["_n"], b)):
+                    group = batch.select(keys).take(pa.array(np.full(b, i)))
+                    columns = [*group.columns, pa.array(np.arange(b)), pa.array(np.full(b, which)), pa.array(places)]
+                    yield pa.RecordBatch.from_arrays(columns, names=[*keys, "_b", "_which", "_place"])
+
+    # Places meet the values that cover them within chunks of places.
+    places = stage(sizes.mapInArrow(draw, place_schema), "median-places").withColumn("_chunk", F.floor(F.col("_place") / F.lit(chunk_rows)))
+    last = F.col("below_c") + F.col("c") - 1
+    covered = F.explode(F.sequence(F.floor(F.col("below_c") / F.lit(chunk_rows)), F.floor(last / F.lit(chunk_rows))))
+    values = ranked.select(*keys, F.col(value).cast("double").alias("_v"), F.col("below_c").alias("_first"), last.alias("_last"), covered.alias("_chunk"))
+    picks = join_on(values, places, [*keys, "_chunk"]).where(F.col("_place").between(F.col("_first"), F.col("_last")))
     return picks.groupBy(*keys, "_b").agg(
         ((F.max(F.when(F.col("_which") == 0, F.col("_v"))) + F.max(F.when(F.col("_which") == 1, F.col("_v")))) / 2).alias("median")
     )
@@ -318,6 +259,6 @@ __all__ = [
     "bootstrap_median_difference_ci",
     "bootstrap_medians",
     "hypergeometric_split",
-    "multinomial_split",
+    "median_places",
     "permutation_rank_test",
 ]

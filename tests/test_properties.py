@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cytocohort.operators.pairwise import hodges_lehmann
 from cytocohort.operators.rank_tests import mann_whitney
-from cytocohort.operators.resampling import bootstrap_median_difference_ci, permutation_rank_test
+from cytocohort.operators.resampling import bootstrap_median_difference_ci, bootstrap_medians, permutation_rank_test
 from cytocohort.plans import cohort, frequencies, stats
 from cytocohort.schema import POPULATIONS
 from tests.compare import assert_same_rows
@@ -121,6 +121,27 @@ def test_bootstrap_interval_brackets_the_difference(spark, sf001):
         assert r["b"] == 400
 
 
+def test_bootstrap_medians_are_distributed_as_those_of_drawn_resamples(spark):
+    values = np.array([1.0, 2.0, 2.0, 2.0, 5.0, 6.0, 7.0, 9.0, 12.0, 20.0])
+    rng = np.random.default_rng(5)
+    for n in (9, 10):
+        df = spark.createDataFrame([("g", float(v)) for v in values[:n]] + [("g", None), (None, 3.0)], "k string, v double")
+        rows = bootstrap_medians(df, ["k"], "v", 20_000, seed=1).collect()
+        assert [r["median"] for r in rows if r["k"] is None] == [3.0] * 20_000
+        got = np.array([r["median"] for r in rows if r["k"] == "g"])
+        drawn = np.median(rng.choice(values[:n], (200_000, n)), axis=1)
+        assert len(got) == 20_000
+        for at in np.unique(drawn):
+            assert abs((got <= at).mean() - (drawn <= at).mean()) < 0.015
+
+
+def test_bootstrap_of_large_groups(spark):
+    rows = spark.range(60_000).selectExpr("'g' AS k", "IF(id % 2 = 0, 'yes', 'no') AS arm", "CAST(id AS double) AS v")
+    got = bootstrap_median_difference_ci(rows, ["k"], "v", "arm", b=12_000).first()
+    # The median of n = 30,000 values spread over a width of 60,000 has a standard error of 60,000 / (2 * sqrt(n)).
+    assert got["b"] == 12_000 and got["ci_high"] - got["ci_low"] == pytest.approx(2 * 1.96 * 2**0.5 * 60_000 / (2 * 30_000**0.5), rel=0.05)
+
+
 def test_change_from_baseline_rows(spark, sf001):
     rows = stats.share_change_from_baseline(spark, sf001)
     for r in rows.limit(50).collect():
