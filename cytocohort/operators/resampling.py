@@ -11,8 +11,8 @@ consecutive ranks, and sampling happens in two levels:
    hypergeometric split drawn as a sequence of conditional draws, one
    vectorised numpy call per chunk over all B replicates.
 2. Per chunk (one pandas task each, via `cogroup().applyInPandas`), the same
-   split over the chunk's distinct values, giving the chunk's part of every
-   replicate's rank sum.
+   split over the chunk's runs of values without ties and its tied values,
+   giving the chunk's part of every replicate's rank sum.
 
 A bootstrap replicate is needed only for its median.  The places of its two
 middle values are drawn from their own distribution, so a replicate costs two
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -36,11 +37,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cytocohort.operators.keys import join_on
+from cytocohort.operators.keys import join_groups, join_on
 from cytocohort.operators.ranks import quantiles, rank_histogram, ranked_values, value_histogram
 from cytocohort.sources.stage import stage
 
 CHUNK_ROWS = 512
+#: Most chunks that a permuted group is cut into, so that the splits over chunks stay a small table.
+MAX_CHUNKS = 256
+#: Values without ties whose part of a rank sum is drawn at once.
+RUN = 64
 
 
 def _rng(seed: int, *parts) -> np.random.Generator:
@@ -69,6 +74,54 @@ def hypergeometric_split(rng: np.random.Generator, sizes: np.ndarray, draws: np.
     return out
 
 
+@cache
+def _rank_sums(m: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distribution of the sum of k places drawn from 0 to m − 1 without repeats, for all k: k plus the
+    probability of at most each sum, in order, and where each k starts (less its smallest sum)."""
+    ways = np.zeros((m + 1, m * (m - 1) // 2 + 1))
+    ways[0, 0] = 1
+    for place in range(m):
+        ways[1:, place:] += ways[:-1, : ways.shape[1] - place].copy()
+    steps, starts, at = [], [], 0
+    for k in range(m + 1):
+        least = k * (k - 1) // 2
+        own = ways[k, least : least + k * (m - k) + 1]
+        below = np.cumsum(own) / own.sum()
+        below[-1] = 1.0
+        steps.append(k + below)
+        starts.append(at - least)
+        at += len(own)
+    return np.concatenate(steps), np.array(starts)
+
+
+def permuted_rank_sums(rng: np.random.Generator, counts: np.ndarray, scores: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each replicate (entry of draws), the sum of scores of its draws without replacement.
+
+    counts and scores are those of consecutive distinct values; scores are twice their midranks, so they grow by two within
+    a run of values that occur once.  Such a run is drawn as one: how many of its values, then the sum of their places.
+    """
+    sums = np.zeros(len(draws), dtype=np.int64)
+    remaining, left = draws.astype(np.int64), int(counts.sum())
+    start = 0
+    while start < len(counts):
+        stop = start + 1
+        if counts[start] == 1:
+            tied = np.flatnonzero(counts[start : start + RUN] != 1)
+            stop = start + int(tied[0]) if len(tied) else min(start + RUN, len(counts))
+        size = int(counts[start:stop].sum())
+        left -= size
+        got = rng.hypergeometric(size, left, remaining) if left else remaining
+        sums += got * int(scores[start])
+        if stop - start > 1:
+            steps, starts = _rank_sums(stop - start)
+            # Rounding may carry a draw past the last sum of its count.
+            drawn = np.minimum(got + rng.random(len(got)), np.nextafter(got + 1.0, 0.0))
+            sums += 2 * (np.searchsorted(steps, drawn, side="right") - starts[got])
+        remaining = remaining - got
+        start = stop
+    return sums
+
+
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
@@ -110,8 +163,10 @@ def permutation_rank_test(
         F.sum("cy").cast("long").alias("n2"),
         F.sum(F.col("cx") * F.col("_m2")).cast("long").alias("_two_r1"),
     ).where((F.col("n1") > 0) & (F.col("n2") > 0))
-    chunks = _chunked(ranked, keys, "_t", "_below", chunk_rows)
-    sizes = join_on(chunks.groupBy(*keys, "_chunk").agg(F.sum("_t").alias("_size")), stats.select(*keys, "n1"), keys)
+    width = F.greatest(F.lit(chunk_rows), F.ceil((F.col("n1") + F.col("n2")) / F.lit(MAX_CHUNKS)))
+    chunks = join_groups(ranked.where("_t > 0"), stats.select(*keys, "n1", width.alias("_width")), keys)
+    chunks = chunks.withColumn("_chunk", F.floor(F.col("_below") / F.col("_width")))
+    sizes = chunks.groupBy(*keys, "_chunk").agg(F.sum("_t").alias("_size"), F.first("n1").alias("n1"))
 
     key_fields = _key_schema(sizes, keys)
     split_schema = T.StructType([*key_fields, T.StructField("_chunk", T.LongType()), T.StructField("_k", T.ArrayType(T.LongType()))])
@@ -138,9 +193,8 @@ def permutation_rank_test(
         chunk = int(split_rows.iloc[0]["_chunk"])
         rng = _rng(seed, "chunk", chunk, *group)
         draws = np.asarray(split_rows.iloc[0]["_k"], dtype=np.int64)
-        alloc = hypergeometric_split(rng, values["_t"].to_numpy(), draws)
-        sums = (alloc * values["_m2"].to_numpy()[:, None]).sum(axis=0)
-        out = pd.DataFrame({"_b": np.arange(len(draws), dtype=np.int64), "_part": sums.astype(np.int64)})
+        sums = permuted_rank_sums(rng, values["_t"].to_numpy(), values["_m2"].to_numpy(), draws)
+        out = pd.DataFrame({"_b": np.arange(len(draws), dtype=np.int64), "_part": sums})
         for k in keys:
             out[k] = values.iloc[0][k]
         return out[keys + ["_b", "_part"]]
@@ -261,4 +315,5 @@ __all__ = [
     "hypergeometric_split",
     "median_places",
     "permutation_rank_test",
+    "permuted_rank_sums",
 ]

@@ -14,6 +14,7 @@ from cytocohort.operators.box import box_points, box_stats
 from cytocohort.operators.fdr import fdr_bh
 from cytocohort.operators.rank_tests import exact_mwu_p, mann_whitney
 from cytocohort.operators.ranks import rank_histogram, value_histogram
+from cytocohort.operators.resampling import permuted_rank_sums
 
 
 def _arms(spark, xs, ys, group="g"):
@@ -139,3 +140,32 @@ def test_shift_of_tied_values_on_either_side_of_the_middle(spark):
     from cytocohort.operators.pairwise import hodges_lehmann
 
     assert hodges_lehmann(df, ["k"], "v", "arm", band_rows=10).first()["shift"] == pytest.approx(0.5)
+
+
+def test_permuted_rank_sums_follow_their_exact_distribution():
+    counts = np.array([1, 1, 1, 3, 1, 1, 2, 1])
+    scores = 2 * (np.cumsum(counts) - counts) + counts + 1
+    got = permuted_rank_sums(np.random.default_rng(2), counts, scores, np.full(100_000, 4))
+    every = np.array([sum(chosen) for chosen in itertools.combinations(np.repeat(scores, counts).tolist(), 4)])
+    for at in np.unique(every):
+        assert abs((got <= at).mean() - (every <= at).mean()) < 0.008
+    assert set(got) <= set(every)
+
+
+def test_permuted_rank_sums_of_many_values_are_drawn_in_runs():
+    n, n1, calls = 6_400, 2_000, []
+
+    class Counting:
+        rng = np.random.default_rng(4)
+
+        def hypergeometric(self, *args):
+            calls.append(args)
+            return self.rng.hypergeometric(*args)
+
+        def random(self, size):
+            return self.rng.random(size)
+
+    got = permuted_rank_sums(Counting(), np.ones(n, np.int64), 2 * np.arange(1, n + 1), np.full(20_000, n1))
+    assert len(calls) < n / 50
+    assert got.mean() == pytest.approx(n1 * (n + 1), rel=1e-3)
+    assert got.std() == pytest.approx(2 * math.sqrt(n1 * (n - n1) * (n + 1) / 12), rel=0.03)
