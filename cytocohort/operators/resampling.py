@@ -243,7 +243,11 @@ def bootstrap_medians(
     df: DataFrame, keys: Sequence[str], value: str, b: int, seed: int, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Median of each of B bootstrap resamples (size n, with replacement) of
-    the non-NULL values of every group: keys, _b, median."""
+    the non-NULL values of every group: keys, _b, median.
+
+    Both middle values of a median belong to the same resample; taken from
+    two resamples, their mean would vary too little.
+    """
     keys = list(keys)
     ranked = ranked_values(df.where(F.col(value).isNotNull()), keys, value)
     sizes = ranked.groupBy(*keys).agg(F.sum("c").cast("long").alias("_n"))
