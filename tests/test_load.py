@@ -260,3 +260,19 @@ def test_one_large_csv_is_numbered_across_tasks(spark, scratch):
         for name in settings:
             spark.conf.unset(name)
     assert sorted((r["line_no"], r["sample"], r["nkt_cell"]) for r in rows) == [(i, f"s{i}", str(i)) for i in range(1, 3001)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_samples_compare_contents_without_moving_them(spark, scratch):
+    from cytocohort.plans.sheets import sheet_repeated_samples
+
+    # Made-up lines: contents differ in NULL against the text null, and in which of two columns is NULL.
+    line = lambda n, project, subject, sample, file="a": (file, n, project, subject, *["1"] * 5, sample, *["1"] * 7, None)
+    lines = [line(1, "p", None, "s1"), line(2, None, "p", "s1"), line(3, "p", "null", "s1", "b"), line(3, "p", "null", "s1", "b"),
+             line(4, "p", "u", "s2"), line(5, "p", "u", "s2"), line(6, "p", "u", "s3"), line(6, "p", "u", "s3"), line(7, "p", "u", "NA"), line(8, "p", "u", "NA")]
+    found = sheet_repeated_samples(spark, write_sheet(spark, scratch, lines))
+    assert "Expand" not in _plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [("s1", 3, 3, "a", "b"), ("s2", 2, 1, "a", "a")]
