@@ -266,6 +266,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_merge_moves_only_stored_values(spark, scratch):
+    """Of copies and resent lines, the last in file order wins, and no text that is not stored moves with it."""
+    again = _lines(STUDY)[3]
+    resent = ("sheet_002.csv", 1, *again[2:12], "91", *again[13:])
+    sheet = write_sheet(spark, os.path.join(scratch, "in"), [resent, *_lines(STUDY), resent])
+    from cytocohort.streaming.ingest import empty_store
+
+    _, winners = load.merge_plan(load.cleaned_lines(spark, sheet), empty_store(spark))
+    assert not {"b_cell", "condition", "age"} & set(winners.columns)
+    won = {r["sample"]: r for r in winners.collect()}
+    # The sample of line 3 belongs to a subject whose first line is valid, so it is stored too.
+    assert len(won) == 8 and (won["s04"]["file_name"], won["s04"]["line_no"], won["s04"]["b_cell_value"]) == ("sheet_002.csv", 1, 91)
+
+
 def test_repeated_samples_compare_contents_without_moving_them(spark, scratch):
     from cytocohort.plans.sheets import sheet_repeated_samples
 
