@@ -280,6 +280,20 @@ def test_merge_moves_only_stored_values(spark, scratch):
     assert len(won) == 8 and (won["s04"]["file_name"], won["s04"]["line_no"], won["s04"]["b_cell_value"]) == ("sheet_002.csv", 1, 91)
 
 
+def test_sheets_in_many_parts_are_cleaned_where_they_are_read(spark, scratch):
+    lines = _lines(STUDY)
+    write_sheet(spark, scratch, lines)
+    parts = os.path.join(scratch, "parts")
+    spark.createDataFrame(lines, SHEET_SCHEMA).repartition(8, "sample").write.parquet(os.path.join(parts, "count_sheet.parquet"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        cleaned = load.cleaned_lines(spark, parts)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(cleaned.inputFiles()) >= spark.sparkContext.defaultParallelism
+    assert_same_rows(cleaned.collect(), load.cleaned_lines(spark, scratch).collect())
+
+
 def test_repeated_samples_compare_contents_without_moving_them(spark, scratch):
     from cytocohort.plans.sheets import sheet_repeated_samples
 
