@@ -294,6 +294,14 @@ def test_sheets_in_many_parts_are_cleaned_where_they_are_read(spark, scratch):
     assert_same_rows(cleaned.collect(), load.cleaned_lines(spark, scratch).collect())
 
 
+def test_quarantine_verdicts_are_worked_out_once(spark, scratch):
+    sheet = write_sheet(spark, os.path.join(scratch, "in"), _lines(_changed(0, "b_cell", "NA")))
+    verdicts = load.load_study_quarantine(spark, sheet, os.path.join(scratch, "q"))
+    assert "Exchange" not in _plan(verdicts)
+    assert sorted((r["line_no"], r["accepted"]) for r in verdicts.collect()) == [(i, i != 1) for i in range(1, 9)]
+    assert read_store(spark, os.path.join(scratch, "q")).cell_count.count() == 7 * 5
+
+
 def test_repeated_samples_compare_contents_without_moving_them(spark, scratch):
     from cytocohort.plans.sheets import sheet_repeated_samples
 
