@@ -9,8 +9,8 @@ Everything runs inside one scan: a text is cut at its matches, running lengths g
 the trees are applied as a plain conditional expression.
 
 Candidates in a published key format are always selected.  The trees learn from the corpus itself what other strings look
-like them, on a bounded sample of candidates outside the rules' spans: those in a published format are
-positive, all others negative.
+like them, on all candidates outside the rules' spans: those in a published format are positive, all others negative.
+Candidates with equal features count as one row with a weight, so the training table stays far smaller than the corpus.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ GENERATORS = {
 }
 PUBLISHED_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk_live_\w{24,}|(?i:pass(word|wd)?|pwd|secret|token|api[_-]?key)\s?[=:]\s?\S*[0-9]\S*)$"
 FEATURES = ("length", "digits", "upper", "lower", "other", "groups", "named", "labelled", "plus", "luhn")
-SAMPLE_DOCUMENTS = 4_000
 LEAST_PRECISION = 0.98
 
 
@@ -128,24 +127,24 @@ def _tree(node, features: tuple[str, ...]):
     return lambda x: F.when(x[at] <= cut, left(x)).otherwise(right(x))
 
 
-def fit_selector(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, precision: float = LEAST_PRECISION, id_column: str = "doc_id", text: str = "text"):
-    """Fit the trees and their threshold on candidates outside exact spans, from at most `sample` documents: of those
-    that hold candidates, the ones with the smallest hashed id.  Returns a function from a candidate to whether it is selected.
-    If the sample holds too few candidates of either sort, only published key formats are selected.
+def fit_selector(documents: DataFrame, precision: float = LEAST_PRECISION, id_column: str = "doc_id", text: str = "text"):
+    """Fit the trees and their threshold on all candidates outside exact spans, a quarter of them held out for the
+    threshold.  Returns a function from a candidate to whether it is selected.
+    If the documents hold too few candidates of either sort, only published key formats are selected.
     """
     published = lambda span: span["value"].rlike(PUBLISHED_KEY)
     holds = reduce(Column.__or__, (F.col(text).rlike(pattern) for pattern in GENERATORS.values()))
-    chosen = documents.where(holds).select(F.col(id_column).alias("_id")).where("_id IS NOT NULL").distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample)
-    texts = documents.select(F.col(id_column).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
+    texts = documents.where(holds).select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
     both = texts.select("_id", base_spans(F.col("_text")).alias("base"), F.explode(candidates(F.col("_text"))).alias("span")).where(~_overlaps(F.col("base"), F.col("span")))
-    rows = stage(both.select((F.pmod(F.xxhash64("_id", "span.start"), F.lit(4)) == 0).alias("held_out"), published(F.col("span")).cast("double").alias("label"), *[c.alias(n) for n, c in _features(F.col("span")).items()]), "personal-data-candidates")
-    sizes = {(r["held_out"], r["label"]): r["count"] for r in rows.groupBy("held_out", "label").count().collect()}
+    each = both.select((F.pmod(F.xxhash64("_id", "span.start"), F.lit(4)) == 0).alias("held_out"), published(F.col("span")).cast("double").alias("label"), *[c.alias(n) for n, c in _features(F.col("span")).items()])
+    rows = stage(each.groupBy(*each.columns).agg(F.count("*").cast("double").alias("weight")), "personal-data-candidates")
+    sizes = {(r["held_out"], r["label"]): r["weight"] for r in rows.groupBy("held_out", "label").agg(F.sum("weight").alias("weight")).collect()}
     if min((sizes.get((held, label), 0) for held in (True, False) for label in (0.0, 1.0)), default=0) < 5:
         return published
-    fitted = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, seed=1).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("NOT held_out")))
+    fitted = GBTClassifier(labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=1).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("NOT held_out")))
     trees = [(float(w), _tree(t._call_java("rootNode"), FEATURES)) for w, t in zip(fitted.treeWeights, fitted.trees)]
     score = lambda x: reduce(Column.__add__, (w * tree(x) for w, tree in trees))
-    every = rows.where("held_out").select("label", score(F.struct(*FEATURES)).alias("score")).groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    every = rows.where("held_out").select("label", "weight", score(F.struct(*FEATURES)).alias("score")).groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     # A tree ensemble of this size has a bounded number of scores; take the lowest that keeps the precision.
     threshold, right, total = float("inf"), 0.0, 0
     for row in sorted(every.collect(), key=lambda r: -r["score"]):

@@ -76,3 +76,11 @@ def test_one_secret_among_few_rows(spark):
     got = {r["doc_id"]: r["text"] for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(s not in got[i] and got[i].startswith("see [") for i, s in enumerate(secrets))
     assert all(got[i] == t for i, t in rows[3:])
+
+
+def test_selector_learns_from_every_document(spark, monkeypatch):
+    """Made-up codes in 4,500 documents: each one counts in the training table."""
+    tables = []
+    monkeypatch.setattr(personal_data, "stage", lambda df, label: tables.append(df) or df)
+    personal_data.fit_selector(spark.range(4500).select(F.col("id").alias("doc_id"), F.lit("see code ab12345xyz here").alias("text")))
+    assert tables[0].agg(F.sum("weight")).first()[0] == 4500
