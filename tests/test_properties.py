@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cytocohort.operators import pairwise
 from cytocohort.operators.pairwise import hodges_lehmann
 from cytocohort.operators.rank_tests import mann_whitney
 from cytocohort.operators.resampling import bootstrap_median_difference_ci, bootstrap_medians, permutation_rank_test
@@ -176,3 +177,18 @@ def test_change_box_stats_cover_arms_and_times(spark, sf001):
     rows = stats.change_from_baseline_box_stats(spark, sf001).collect()
     assert rows and {r["response"] for r in rows} <= {"yes", "no"}
     assert all(r["time_from_treatment_start"] > 0 and r["whisker_low"] <= r["q1"] <= r["median"] <= r["q3"] for r in rows)
+
+
+@pytest.mark.parametrize("decimals", [0, 1, 12])
+def test_hodges_lehmann_brings_only_few_chunks_together(spark, monkeypatch, decimals):
+    rng = np.random.default_rng(5)
+    arms = {g: {"yes": rng.normal(2, 3, 900).round(decimals), "no": rng.exponential(4, 1_101).round(decimals)} for g in ("a", None)}
+    rows = [(g, float(v), arm) for g, both in arms.items() for arm, values in both.items() for v in values]
+    df = spark.createDataFrame([*rows, ("a", None, "yes"), ("one arm", 1.0, "no")], "g string, v double, arm string")
+    met = []
+    links = pairwise._links
+    monkeypatch.setattr(pairwise, "_links", lambda *args: met.append(links(*args)) or met[-1])
+    got = {r["g"]: r["shift"] for r in hodges_lehmann(df, ["g"], "v", "arm", band_rows=500, chunk_values=10).collect()}
+    assert got == pytest.approx({g: float(np.median(np.subtract.outer(both["yes"], both["no"]))) for g, both in arms.items()}, rel=1e-12, abs=1e-12)
+    # Of about 90 x 110 pairs of chunks in each group, a chunk meets a few.
+    assert len(met) == 2 and all(len(own) < 15 * 110 for own, _, _ in met)
