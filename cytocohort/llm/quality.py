@@ -28,6 +28,8 @@ RATED_SAMPLE = 10_000
 #: Grades of a rated document: harmful, poor, good.
 GRADES = 3
 KEEP_PROBABILITY = 0.5
+#: Bytes of text whose features are found at once.  A byte of short words takes about a hundred bytes meanwhile.
+FEATURE_BYTES = 1 << 20
 
 
 @dataclass
@@ -72,7 +74,7 @@ def features(column: pa.Array, bits: int = FEATURE_BITS) -> tuple[np.ndarray, np
 
 def _pack_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features of rated texts as bytes: grade, feature numbers, values."""
-    for piece in pieces(batches, "_text"):
+    for piece in pieces(batches, "_text", FEATURE_BYTES):
         text, feature, value = features(piece.column("_text"))
         ends = np.cumsum(np.bincount(text, minlength=piece.num_rows))[:-1]
         packed = [[x.tobytes() for x in np.split(y, ends)] for y in (feature.astype(np.int32), value.astype(np.float16))]
@@ -139,7 +141,7 @@ def score_documents(df: DataFrame, model: OrdinalModel, wanted: int = GRADES - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for piece in pieces(batches, "_text"):
+        for piece in pieces(batches, "_text", FEATURE_BYTES):
             at, feature, value = features(piece.column(1))
             tails = model.tails(np.bincount(at, weights=model.weights[feature] * value, minlength=piece.num_rows))
             yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(tails.sum(axis=1)), pa.array(tails[:, wanted - 1])], names=schema.names)

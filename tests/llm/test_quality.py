@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cytocohort.llm import quality
@@ -27,3 +28,11 @@ def test_odd_rows(spark):
     nothing = quality.score_documents(df, quality.fit([])).collect()
     assert len({r["expected_grade"] for r in nothing}) == 1
     assert quality.keep_good(df.limit(0), ratings.limit(0)).collect() == []
+
+
+def test_features_are_found_in_small_pieces(monkeypatch):
+    sizes, features = [], quality.features
+    monkeypatch.setattr(quality, "features", lambda column: sizes.append(column.nbytes) or features(column))
+    batch = pa.record_batch({"_grade": pa.array([1] * 40, pa.int32()), "_text": ["some words " * 10_000] * 40})
+    assert sum(b.num_rows for b in quality._pack_features(iter([batch]))) == 40
+    assert max(sizes) < 1.1 * (1 << 20)
