@@ -134,6 +134,15 @@ def test_ranks_do_not_depend_on_bucketing(spark):
         assert b == int(np.searchsorted(srt, v, side="left"))
 
 
+def test_ranks_of_groups_cut_by_ranges_need_no_search_per_value(spark):
+    rows = [(g, float(v)) for g in (None, "a", "b") for v in range(25)]
+    hist = value_histogram(spark.createDataFrame(rows, "grp string, v double"), ["grp"], "v", {"c": F.lit(True)})
+    ranked = rank_histogram(hist, ["grp"], "v", ["c"], target_per_bucket=10)
+    assert sorted((r["grp"] or "", r["v"], r["below_c"]) for r in ranked.collect()) == [(g or "", v, int(v)) for g, v in rows]
+    # A search among cuts would be a lambda function that runs for every row.
+    assert "lambda" not in ranked._jdf.queryExecution().toString()
+
+
 def test_shift_of_tied_values_on_either_side_of_the_middle(spark):
     rows = [("g", float(v), "yes") for v in [0] * 5 + [1] * 5] + [("g", 0.0, "no")] * 10
     df = spark.createDataFrame(rows, "k string, v double, arm string")
